@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.plans.silver import silver_events
@@ -39,3 +39,127 @@ def daily_kpis(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def daily_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_kpis(silver_events(spark, source_dir))
+
+
+def daily_kpis_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from brightlake.plans.enrich import click_enrich_job
+
+    return daily_kpis(click_enrich_job(spark, source_dir), by=["country_code"])
+
+
+def hourly_traffic(events: DataFrame) -> DataFrame:
+    """Events, distinct devices and summed value per UTC hour and event type."""
+    per_device = (events.withColumn("hour_start", F.date_trunc("hour", "ts"))
+                  .groupBy("hour_start", "event_type", "anonymous_id")
+                  .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_v")))
+    return per_device.groupBy("hour_start", "event_type").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.count_distinct("anonymous_id").alias("devices"),
+        F.coalesce(F.sum("_v"), F.lit(0)).cast("decimal(28,2)").alias("value_sum"),
+    )
+
+
+def hourly_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hourly_traffic(silver_events(spark, source_dir))
+
+
+FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout_start", "purchase"]
+
+
+def funnel_daily(events: DataFrame, steps: Sequence[str] = tuple(FUNNEL_STEPS)) -> DataFrame:
+    """Devices per UTC day reaching each step strictly after the previous one, that same day.
+
+    Each step is an aggregate (earliest qualifying ts per device and day)
+    joined to the next step's events, so no device's day is ever sorted or
+    held in one task as a whole.
+    """
+    keys = ["anonymous_id", "event_date"]
+    e = events.select(*keys, "event_type", "ts")
+    reached = (e.filter(F.col("event_type") == steps[0]).groupBy(*keys)
+               .agg(F.min("ts").alias("_t")).withColumn("_step", F.lit(1)))
+    all_steps = [reached]
+    for i, step in enumerate(steps[1:], start=2):
+        prev = all_steps[-1].select(*keys, F.col("_t").alias("_prev"))
+        reached = (e.filter(F.col("event_type") == step).join(prev, keys)
+                   .filter(F.col("ts") > F.col("_prev"))
+                   .groupBy(*keys).agg(F.min("ts").alias("_t")).withColumn("_step", F.lit(i)))
+        all_steps.append(reached)
+    union = all_steps[0]
+    for s in all_steps[1:]:
+        union = union.unionByName(s)
+    names = ["viewed", "carted", "checked_out", "purchased"]
+    return union.groupBy("event_date").agg(
+        *[F.count_if(F.col("_step") == i + 1).cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+def funnel_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel_daily(silver_events(spark, source_dir))
+
+
+def device_mix_daily(events: DataFrame) -> DataFrame:
+    """Events, devices, users and purchases per day and device type (null type is a group)."""
+    is_purchase = F.col("event_type") == "purchase"
+    per_actor = events.groupBy("event_date", "device_type", "anonymous_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(is_purchase).alias("_p"))
+    return per_actor.groupBy("event_date", "device_type").agg(
+        F.sum("_n").cast("bigint").alias("events"),
+        F.count_distinct("anonymous_id").alias("devices"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum("_p").cast("bigint").alias("purchases"),
+    )
+
+
+def device_mix_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return device_mix_daily(silver_events(spark, source_dir))
+
+
+def bot_traffic_flags(events: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Devices with at least ``min_share`` of all events, with their activity profile.
+
+    Per-device and per-device-hour counts are partial aggregates; the total is
+    one number joined back as a scalar, so nothing is collected to the driver.
+    """
+    hours = (events.groupBy("anonymous_id", F.date_trunc("hour", "ts").alias("_h"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("anonymous_id").agg(F.max("_n").alias("peak_hour_events")))
+    per_device = events.groupBy("anonymous_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("event_date").alias("active_days"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_if(F.col("event_type") == "product_view").alias("product_views"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    total = events.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    flagged = (per_device.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+               .withColumn("share", F.col("events") / F.col("_total"))
+               .filter(F.col("events") >= F.lit(min_share) * F.col("_total")))
+    return (flagged.join(hours, "anonymous_id", "left")
+            .select("anonymous_id", F.col("events").cast("bigint"), "share",
+                    F.col("active_days").cast("bigint"), F.col("users").cast("bigint"),
+                    F.col("product_views").cast("bigint"), F.col("purchases").cast("bigint"),
+                    F.col("peak_hour_events").cast("bigint")))
+
+
+def bot_traffic_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bot_traffic_flags(silver_events(spark, source_dir))
+
+
+def search_terms_top(events: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent normalised search terms with searches and distinct devices."""
+    from brightlake.functions.text import search_term
+
+    s = (events.filter((F.col("event_type") == "search") & F.col("search_query").isNotNull())
+         .select(search_term(F.col("search_query")).alias("term"), "anonymous_id")
+         .filter(F.col("term") != ""))
+    per_term = (s.groupBy("term", "anonymous_id").agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("term").agg(F.sum("_n").cast("bigint").alias("searches"),
+                                     F.count("anonymous_id").alias("devices")))
+    # Spark compares strings by their UTF-8 bytes, which is code point order
+    ranked = per_term.orderBy(F.col("searches").desc(), F.col("term").asc()).limit(k)
+    w = Window.orderBy(F.col("searches").desc(), F.col("term").asc())
+    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "term", "searches",
+                         F.col("devices").cast("bigint"))
+
+
+def search_terms_top_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search_terms_top(silver_events(spark, source_dir))
