@@ -15,24 +15,27 @@ def sessionize_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "event_id", "anonymous_id", "ts", "session_number", "session_start")
 
 
+def _is_type(t: str):
+    return F.col("event_type") == t
+
+
 def session_summary(sessioned: DataFrame) -> DataFrame:
     """One row per (device, session): span, size, user, product views, carts, purchases, revenue, entry source.
 
     All measures are algebraic aggregates, so even a session holding a large
     share of the rows is combined map-side before the shuffle.
     """
-    is_type = lambda t: F.col("event_type") == t
     agg = sessioned.groupBy("anonymous_id", "session_number").agg(
         F.min("user_id").alias("user_id"),
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
-        F.count_if(is_type("product_view")).alias("product_views"),
-        F.count_if(is_type("add_to_cart")).alias("add_to_carts"),
-        F.count_if(is_type("purchase")).alias("purchases"),
-        F.coalesce(F.sum(F.when(is_type("purchase"), F.coalesce("value", F.lit(0)))), F.lit(0)).alias("revenue"),
+        F.count_if(_is_type("product_view")).alias("product_views"),
+        F.count_if(_is_type("add_to_cart")).alias("add_to_carts"),
+        F.count_if(_is_type("purchase")).alias("purchases"),
+        F.coalesce(F.sum(F.when(_is_type("purchase"), F.coalesce("value", F.lit(0)))), F.lit(0)).alias("revenue"),
         F.min_by(F.col("utm_source"), F.struct("ts", "event_id")).alias("entry_source"),
-        F.sum(F.when(is_type("add_to_cart"), F.coalesce("value", F.lit(0)))).alias("_cart_value"),
+        F.sum(F.when(_is_type("add_to_cart"), F.coalesce("value", F.lit(0)))).alias("_cart_value"),
     )
     return agg.select(
         "anonymous_id", "session_number", "user_id", "started_at", "ended_at",
