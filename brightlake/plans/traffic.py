@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brightlake.lake import Lake, read_table, run_lake, write_table
 from brightlake.plans.silver import silver_events
 
 KPI_COLUMNS = ["events", "active_devices", "active_users", "purchases", "buyers", "revenue"]
@@ -37,8 +38,17 @@ def daily_kpis(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def write_daily_kpis(lake: Lake, kpis: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Write the gold daily KPI table partitioned by event_date and read it back.
+
+    The table holds one row per date, so one task per date writes it.
+    """
+    write_table(lake, kpis.repartition("event_date"), "gold", "daily_kpis", mode=mode, partition_by=["event_date"])
+    return read_table(lake, "gold", "daily_kpis").select("event_date", *KPI_COLUMNS)
+
+
 def daily_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_kpis(silver_events(spark, source_dir))
+    return write_daily_kpis(run_lake(spark, "gold"), daily_kpis(silver_events(spark, source_dir)))
 
 
 def daily_kpis_by_country_job(spark: SparkSession, source_dir: str) -> DataFrame:
