@@ -5,10 +5,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _normalizer(form: str):
-    @F.pandas_udf("string")
+    @F.pandas_udf(StringType())
     def normalize(s: pd.Series) -> pd.Series:
         return s.str.normalize(form)
 

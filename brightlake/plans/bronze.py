@@ -115,3 +115,24 @@ def topic_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def topic_lag_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each consumer group trails the topic at the end of the span."""
     return topic_lag(read_messages(spark, source_dir), read_source(spark, source_dir, "consumer_offsets"), AS_OF)
+
+
+# Consumer lag per group and partition at the end of the span, in SQL over the topic and the commits.
+TOPIC_LAG_SQL = """
+WITH c AS (
+  SELECT consumer_group, partition, committed_offset FROM consumer_offsets
+  WHERE topic = 'clickstream-events'
+  QUALIFY row_number() OVER (PARTITION BY consumer_group, partition
+                             ORDER BY committed_at DESC, committed_offset DESC) = 1
+), m AS (
+  SELECT partition, "offset" AS off, "timestamp" AS ts FROM click_messages WHERE topic = 'clickstream-events'
+)
+SELECT c.consumer_group, CAST(c.partition AS INTEGER) AS partition, c.committed_offset,
+       CAST(COUNT(m.off) AS BIGINT) AS messages, MAX(m.off) AS last_offset,
+       CAST(COUNT(m.off) FILTER (WHERE m.off >= c.committed_offset) AS BIGINT) AS pending,
+       CAST(COUNT(m.off) FILTER (WHERE m.off >= c.committed_offset
+                                   AND m.ts <= TIMESTAMPTZ '2026-03-30 00:00:00+00') AS BIGINT) AS expired,
+       MIN(m.ts) FILTER (WHERE m.off >= c.committed_offset) AS pending_since
+FROM c LEFT JOIN m ON m.partition = c.partition
+GROUP BY c.consumer_group, c.partition, c.committed_offset
+"""

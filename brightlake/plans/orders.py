@@ -155,3 +155,18 @@ def order_fulfilment_times_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def silver_orders_table(lake: Lake) -> DataFrame:
     return read_table(lake, "silver", OrderTable.name)
+
+
+# The current state of every order, stated in SQL over the order export.
+ORDER_LATEST_SQL = """
+SELECT o.order_id, CAST(o.version AS INTEGER) AS version, CAST(v.versions AS INTEGER) AS versions, o.user_id,
+       lower(trim(o.status)) AS status, o.placed_at, o.updated_at, o.channel,
+       upper(trim(o.ship_country)) AS ship_country, o.shipping_fee, o.coupon_code,
+       CAST(len(o.lines) AS INTEGER) AS line_count,
+       CAST(list_sum(list_transform(o.lines, lambda l: l.quantity)) AS BIGINT) AS units,
+       CAST(list_sum(list_transform(o.lines, lambda l: CAST(l.quantity * l.unit_price * (1 - l.discount_pct)
+                                                          AS DECIMAL(20, 4)))) AS DECIMAL(20, 4)) AS goods_total
+FROM (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC) = 1) o
+JOIN (SELECT order_id, COUNT(DISTINCT version) AS versions FROM shop_orders GROUP BY order_id) v
+  ON v.order_id = o.order_id
+"""

@@ -305,3 +305,86 @@ def purchase_order_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return purchase_order_match(silver_events(spark, source_dir),
                                 order_latest(read_source(spark, source_dir, "shop_orders")))
+
+
+# Sales facts stated in SQL over the exports: latest order versions not
+# cancelled, one row per line, joined to shoppers, countries and products.
+SALES_FACTS_SQL = """
+WITH latest AS (
+  SELECT order_id, user_id, placed_at, upper(trim(ship_country)) AS ship_country, coupon_code, lines
+  FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC) = 1
+      AND lower(trim(status)) IS DISTINCT FROM 'cancelled'
+), lines AS (
+  SELECT order_id, user_id, placed_at, ship_country, unnest(lines) AS l FROM latest
+)
+SELECT x.order_id, x.l.line_no AS line_no, CAST(x.placed_at AS DATE) AS order_date, x.user_id, s.segment,
+       x.ship_country, c.region, x.l.product_id AS product_id, p.title,
+       lower(array_to_string(list_transform(string_split(p.category, '>'), lambda t: trim(t, ' ')), ' > '))
+         AS category,
+       x.l.quantity AS quantity, x.l.unit_price AS unit_price, x.l.discount_pct AS discount_pct,
+       CAST(x.l.quantity * x.l.unit_price * (1 - x.l.discount_pct) AS DECIMAL(20, 4)) AS net
+FROM lines x
+LEFT JOIN shoppers s ON s.user_id = x.user_id
+LEFT JOIN countries c ON c.country_code = x.ship_country
+LEFT JOIN products p ON p.product_id = x.l.product_id
+"""
+
+# Orders, shoppers and net sales per normalised coupon code.
+COUPON_USAGE_SQL = """
+WITH o AS (
+  SELECT order_id, user_id, upper(trim(coupon_code)) AS code FROM shop_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC) = 1
+      AND lower(trim(status)) IS DISTINCT FROM 'cancelled'
+), facts AS (""" + SALES_FACTS_SQL + """)
+SELECT o.code, COUNT(DISTINCT o.order_id) AS orders, COUNT(DISTINCT o.user_id) AS users,
+       CAST(SUM(f.net) AS DECIMAL(28, 4)) AS net_sales
+FROM o LEFT JOIN facts f ON f.order_id = o.order_id
+WHERE o.code IS NOT NULL AND o.code <> ''
+GROUP BY o.code
+"""
+
+# The ten best products by net revenue overall and per category.
+TOP_PRODUCTS_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """),
+per_product AS (
+  SELECT product_id, category, SUM(net) AS net_revenue, SUM(quantity) AS units,
+         COUNT(DISTINCT order_id) AS orders
+  FROM facts WHERE product_id IS NOT NULL GROUP BY product_id, category
+), scoped AS (
+  SELECT 'all' AS scope, * FROM per_product
+  UNION ALL
+  SELECT category AS scope, * FROM per_product WHERE category IS NOT NULL
+)
+SELECT scope, CAST(rank AS INTEGER) AS rank, product_id, CAST(net_revenue AS DECIMAL(28, 4)) AS net_revenue,
+       CAST(units AS BIGINT) AS units, CAST(orders AS BIGINT) AS orders
+FROM (SELECT *, row_number() OVER (PARTITION BY scope ORDER BY net_revenue DESC NULLS LAST, product_id) AS rank
+      FROM scoped)
+WHERE rank <= 10
+"""
+
+# Region > country > date rollup of net revenue, units and orders.
+SALES_ROLLUP_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """)
+SELECT region, ship_country, order_date,
+       CAST(GROUPING(region) + GROUPING(ship_country) + GROUPING(order_date) AS INTEGER) AS level,
+       CAST(SUM(net) AS DECIMAL(28, 4)) AS net_revenue, CAST(SUM(quantity) AS BIGINT) AS units,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(SUM(net) AS DOUBLE) / COUNT(DISTINCT order_id) AS avg_order_value
+FROM facts
+GROUP BY ROLLUP (region, ship_country, order_date)
+"""
+
+# Per-shopper order count, spend and order dates as of the end of the span.
+CUSTOMER_KPIS_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """),
+per_user AS (
+  SELECT user_id, COUNT(DISTINCT order_id) AS orders, SUM(net) AS net_spend,
+         MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+  FROM facts WHERE user_id IS NOT NULL AND order_date <= DATE '2026-03-31' GROUP BY user_id
+)
+SELECT s.user_id, CAST(COALESCE(u.orders, 0) AS BIGINT) AS orders,
+       CAST(COALESCE(u.net_spend, 0) AS DECIMAL(28, 4)) AS net_spend, u.first_order_date, u.last_order_date,
+       CAST(DATE '2026-03-31' - u.last_order_date AS INTEGER) AS days_since_last
+FROM shoppers s LEFT JOIN per_user u ON u.user_id = s.user_id
+"""
