@@ -23,3 +23,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
 def first_delivery(events: DataFrame) -> DataFrame:
     """Drop redeliveries: keep the earliest enqueued delivery of each event_id."""
     return first_per_key(events, ["event_id"], DELIVERY_ORDER)
+
+
+def rank_deliveries(checked: DataFrame) -> DataFrame:
+    """Add ``delivery_rank``: 1 for the first valid delivery of each event_id.
+
+    ``checked`` carries ``valid``.  Valid deliveries rank before invalid ones,
+    each in delivery order, so ``valid AND delivery_rank = 1`` picks the first
+    valid delivery and ``NOT valid`` the quarantine, both as filters above the
+    window.  A filter placed straight on parsed columns would be pushed below
+    the projection that parses them and parse every body again per rule.
+    Rows without an event_id (never valid) are spread by their topic position
+    instead of meeting in one task.
+    """
+    no_id = F.col("event_id").isNull()
+    w = Window.partitionBy(
+        "event_id", F.when(no_id, F.col("topic_partition")), F.when(no_id, F.col("topic_offset")),
+    ).orderBy(F.col("valid").desc(), *DELIVERY_ORDER)
+    return checked.withColumn("delivery_rank", F.row_number().over(w))

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.operators.dedup import first_delivery
+from brightlake.operators.dedup import rank_deliveries
 from brightlake.operators.parse import PARSED_COLUMNS, parse_clicks
-from brightlake.operators.validate import click_rules, split_valid, with_reasons
+from brightlake.operators.validate import click_rules, with_reasons
 from brightlake.sources.topic import read_messages, to_bronze
 
 VALIDATED_COLUMNS = [
@@ -32,14 +32,25 @@ def build_silver(bronze: DataFrame) -> SilverClicks:
 
     Law: bronze rows = silver rows + quarantine rows + dropped redeliveries.
     """
-    parsed = parse_clicks(bronze)
-    valid, bad = split_valid(parsed, click_rules())
-    events = first_delivery(valid.select(*PARSED_COLUMNS))
-    return SilverClicks(events=events, quarantine=bad.select(*VALIDATED_COLUMNS), valid=valid.select(*PARSED_COLUMNS))
+    ranked = rank_deliveries(with_reasons(parse_clicks(bronze), click_rules()))
+    events = ranked.filter(F.col("valid") & (F.col("delivery_rank") == 1)).select(*PARSED_COLUMNS)
+    quarantine = ranked.filter(~F.col("valid")).select(*VALIDATED_COLUMNS)
+    return SilverClicks(events=events, quarantine=quarantine,
+                        valid=ranked.filter(F.col("valid")).select(*PARSED_COLUMNS))
 
 
 def bronze_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return to_bronze(read_messages(spark, source_dir))
+    """The landed topic as bronze rows, spread over every core when it has fewer splits.
+
+    Parsing bodies is the CPU-heavy step; a small input read as a couple of
+    Parquet row groups would otherwise parse on a couple of cores.  Large
+    inputs already have more splits than cores and are left as they are.
+    """
+    messages = read_messages(spark, source_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores)
+    return to_bronze(messages)
 
 
 def silver_events(spark: SparkSession, source_dir: str) -> DataFrame:
