@@ -125,3 +125,29 @@ def read_table(lake: Lake, layer: str, name: str, schema: StructType | None = No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+class Generations:
+    """A table rewritten whole as a new folder on every change, the catalog pointing at the newest.
+
+    Parquet has no transaction log, so a job that derives a table from its
+    current content never overwrites the folder it reads: it writes the next
+    generation beside it and re-points the catalog entry.  One writer per table.
+    """
+
+    def __init__(self, lake: Lake, layer: str, name: str):
+        self.lake, self.layer, self.name = lake, layer, name
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        generation = f"{self.name}_g{uuid.uuid4().hex[:8]}"
+        path = write_table(self.lake, df, self.layer, generation, partition_by=partition_by)
+        spark = self.lake.spark
+        table = self.lake.qualified(self.layer, self.name)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet")
+        if partition_by:
+            spark.catalog.recoverPartitions(table)
+        return path
+
+    def current(self) -> DataFrame:
+        return self.lake.spark.table(self.lake.qualified(self.layer, self.name))
