@@ -51,8 +51,9 @@ def read_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_messages(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed topic as a stream; each new Parquet file is a new slice of messages."""
     utc(spark)
-    schema = read_messages(spark, source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "click_messages*.parquet")
+    landed = "click_messages*.parquet"
+    schema = spark.read.option("pathGlobFilter", landed).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", landed)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
