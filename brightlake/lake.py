@@ -29,14 +29,22 @@ LAYER_PURPOSE = {
 
 @dataclass(frozen=True)
 class Lake:
+    """``namespace`` (default: the environment) prefixes the catalog schemas.
+
+    Give two lakes of one environment under different roots their own
+    namespaces when one session uses both: a schema keeps the location it
+    was first created with.
+    """
+
     spark: SparkSession
     root: str
     env: str = "dev"
+    namespace: str | None = None
 
     def schema(self, layer: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
-        return f"{self.env}_{layer}"
+        return f"{self.namespace or self.env}_{layer}"
 
     def location(self, layer: str) -> str:
         return f"{self.root.rstrip('/')}/{self.env}/{layer}"
