@@ -121,3 +121,38 @@ def session_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def approx_session_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return session_quantiles(session_summary(sessionize(silver_events(spark, source_dir))))
+
+
+def product_flow_edges(sessioned: DataFrame) -> DataFrame:
+    """Weighted product-to-product edges: consecutive product views of a session, A then B with A != B.
+
+    The previous view is found per (session, hour bucket) with the carried
+    summary of the ordered-scan operator, so one heavy device's sessions never
+    sit in one task.
+    """
+    views = (sessioned.filter((F.col("event_type") == "product_view") & F.col("product_id").isNotNull())
+             .select(F.concat_ws("#", "anonymous_id", F.col("session_number").cast("string")).alias("_visit"),
+                     "ts", "event_id", "product_id"))
+    views = previous_value(with_bucket(views, "ts", BUCKET_SECONDS), "_visit", ["ts", "event_id"],
+                           "product_id", "_prev")
+    return (views.filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("product_id")))
+            .groupBy(F.col("_prev").alias("src"), F.col("product_id").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def product_navigation_rank(events: DataFrame) -> DataFrame:
+    """PageRank of viewed products over session navigation, with each product's incoming weight."""
+    from brightlake.operators.pagerank import pagerank
+
+    edges = product_flow_edges(sessionize(events)).checkpoint()
+    nodes = (events.filter((F.col("event_type") == "product_view") & F.col("product_id").isNotNull())
+             .select(F.col("product_id").alias("node")).distinct().checkpoint())
+    scores = pagerank(nodes, edges)
+    incoming = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    return (scores.join(incoming, "node", "left")
+            .select(F.col("node").alias("product_id"), F.col("score").cast("double"),
+                    F.coalesce("in_weight", F.lit(0)).cast("bigint").alias("in_weight")))
+
+
+def product_navigation_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_navigation_rank(silver_events(spark, source_dir))
