@@ -16,7 +16,7 @@ from brightlake.operators.parse import parse_clicks
 from brightlake.operators.validate import click_rules, with_reasons
 from brightlake.plans.orders import order_latest
 from brightlake.plans.refunds import refund_clean
-from brightlake.plans.silver import build_silver, bronze_clicks, silver_events
+from brightlake.plans.silver import CLICK_CHECKED_SQL, build_silver, bronze_clicks, silver_events
 from brightlake.session import read_source
 
 
@@ -188,3 +188,39 @@ def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              refund_clean(spark, source_dir),
                              read_source(spark, source_dir, "shoppers"), read_source(spark, source_dir, "products"))
 
+
+
+# Per enqueue date: valid deliveries and how late they arrived.
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH c AS (""" + CLICK_CHECKED_SQL + """),
+v AS (SELECT CAST(enqueued_at AS DATE) AS enqueue_date,
+             (epoch_us(enqueued_at) - epoch_us(ts)) / 1e6 AS late FROM c WHERE valid)
+SELECT enqueue_date, COUNT(*) AS messages, COUNT(*) FILTER (WHERE late > 600) AS late_10m,
+       COUNT(*) FILTER (WHERE late > 3600) AS late_1h, COUNT(*) FILTER (WHERE late > 86400) AS late_1d,
+       COUNT(*) FILTER (WHERE late < 0) AS ahead, CAST(MAX(late) AS DOUBLE) AS max_lateness_seconds,
+       (COUNT(*) FILTER (WHERE late > 600)) / COUNT(*) AS share_late_10m
+FROM v GROUP BY 1
+"""
+
+# Per topic partition: deliveries, events and redeliveries of parsed messages with an event id.
+REDELIVERY_REPORT_SQL = """
+WITH p AS (""" + CLICK_CHECKED_SQL + """),
+e AS (SELECT topic_partition, event_id, COUNT(*) AS n,
+             (epoch_us(MAX(enqueued_at)) - epoch_us(MIN(enqueued_at))) / 1e6 AS span
+      FROM p WHERE event_id IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(topic_partition AS INTEGER) AS topic_partition, CAST(SUM(n) AS BIGINT) AS deliveries,
+       COUNT(*) AS events, CAST(SUM(n) - COUNT(*) AS BIGINT) AS redeliveries,
+       CAST(MAX(span) FILTER (WHERE n > 1) AS DOUBLE) AS max_redelivery_delay_seconds
+FROM e GROUP BY 1
+"""
+
+# Quarantined messages per enqueue date and broken rule, and once each under 'any'.
+QUARANTINE_SUMMARY_SQL = """
+WITH q AS (SELECT CAST(enqueued_at AS DATE) AS enqueue_date, reasons FROM (""" + CLICK_CHECKED_SQL + """)
+           WHERE NOT valid)
+SELECT enqueue_date, reason, COUNT(*) AS rows FROM (
+  SELECT enqueue_date, unnest(reasons) AS reason FROM q
+  UNION ALL
+  SELECT enqueue_date, 'any' FROM q
+) GROUP BY 1, 2
+"""

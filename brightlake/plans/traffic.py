@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.lake import Lake, read_table, run_lake, write_table
-from brightlake.plans.silver import silver_events
+from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
 
 KPI_COLUMNS = ["events", "active_devices", "active_users", "purchases", "buyers", "revenue"]
 
@@ -173,3 +173,46 @@ def search_terms_top(events: DataFrame, k: int = 50) -> DataFrame:
 
 def search_terms_top_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return search_terms_top(silver_events(spark, source_dir))
+
+
+# The daily traffic and revenue table in SQL over the silver events stated in SQL.
+DAILY_KPIS_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """)
+SELECT event_date, COUNT(*) AS events, COUNT(DISTINCT anonymous_id) AS active_devices,
+       COUNT(DISTINCT user_id) AS active_users,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       COUNT(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       CAST(COALESCE(SUM(COALESCE(value, 0)) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(28, 2)) AS revenue
+FROM e
+GROUP BY event_date
+"""
+
+# Events, devices and value per UTC hour and event type.
+HOURLY_TRAFFIC_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """)
+SELECT date_trunc('hour', ts) AS hour_start, event_type, COUNT(*) AS events,
+       COUNT(DISTINCT anonymous_id) AS devices, CAST(COALESCE(SUM(value), 0) AS DECIMAL(28, 2)) AS value_sum
+FROM e GROUP BY 1, 2
+"""
+
+# Events, devices, users and purchases per day and device type.
+DEVICE_MIX_DAILY_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """)
+SELECT event_date, device_type, COUNT(*) AS events, COUNT(DISTINCT anonymous_id) AS devices,
+       COUNT(DISTINCT user_id) AS users, COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM e GROUP BY 1, 2
+"""
+
+# Devices per day that reach view, cart, checkout and purchase in that order on the same day.
+FUNNEL_DAILY_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """),
+s1 AS (SELECT anonymous_id, event_date, MIN(ts) AS t1 FROM e WHERE event_type = 'product_view' GROUP BY 1, 2),
+s2 AS (SELECT s1.*, (SELECT MIN(ts) FROM e WHERE e.anonymous_id = s1.anonymous_id AND e.event_date = s1.event_date
+                     AND e.event_type = 'add_to_cart' AND e.ts > s1.t1) AS t2 FROM s1),
+s3 AS (SELECT s2.*, (SELECT MIN(ts) FROM e WHERE e.anonymous_id = s2.anonymous_id AND e.event_date = s2.event_date
+                     AND e.event_type = 'checkout_start' AND e.ts > s2.t2) AS t3 FROM s2),
+s4 AS (SELECT s3.*, (SELECT MIN(ts) FROM e WHERE e.anonymous_id = s3.anonymous_id AND e.event_date = s3.event_date
+                     AND e.event_type = 'purchase' AND e.ts > s3.t3) AS t4 FROM s3)
+SELECT event_date, COUNT(*) AS viewed, COUNT(t2) AS carted, COUNT(t3) AS checked_out, COUNT(t4) AS purchased
+FROM s4 GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.operators.ordered import running_last, with_bucket
-from brightlake.plans.silver import silver_events
+from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
 
 
 def user_days(events: DataFrame) -> DataFrame:
@@ -164,3 +164,14 @@ def last_touch_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 
 def last_touch_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return last_touch_attribution(silver_events(spark, source_dir))
+
+
+# Per day: active users, first-time users and returning users.
+NEW_VS_RETURNING_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """ ),
+u AS (SELECT DISTINCT user_id, event_date FROM e WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, MIN(event_date) AS first_date FROM u GROUP BY 1)
+SELECT u.event_date, COUNT(*) AS active_users, COUNT(*) FILTER (WHERE f.first_date = u.event_date) AS new_users,
+       COUNT(*) FILTER (WHERE f.first_date < u.event_date) AS returning_users
+FROM u JOIN f USING (user_id) GROUP BY 1
+"""
