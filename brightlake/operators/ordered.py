@@ -59,8 +59,10 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], col: str, out: st
 def running_last(df: DataFrame, key: str, order: Sequence[str], col: str, out: str) -> DataFrame:
     """``out`` = the last non-null ``col`` of the key up to and including this row."""
     w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = (df.filter(F.col(col).isNotNull()).groupBy(key, BUCKET)
-               .agg(F.max_by(F.col(col), _order_struct(order)).alias("_bucket_last")))
+    # every bucket of the key gets a summary row, null when it holds no value to carry, so a bucket
+    # without values still finds the last value of the buckets before it
+    summary = (df.groupBy(key, BUCKET)
+               .agg(F.max_by(F.col(col), F.when(F.col(col).isNotNull(), _order_struct(order))).alias("_bucket_last")))
     wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carried", F.last("_bucket_last", ignorenulls=True).over(wb)).drop("_bucket_last")
     return (df.withColumn(out, F.last(col, ignorenulls=True).over(w))

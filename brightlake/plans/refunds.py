@@ -204,3 +204,18 @@ def net_revenue_daily(facts: DataFrame, refunds: DataFrame) -> DataFrame:
 
 def net_revenue_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return net_revenue_daily(sales_facts(spark, source_dir), refund_clean(spark, source_dir))
+
+
+def refund_reasons_daily(refunds: DataFrame) -> DataFrame:
+    """Per refund date and reason (trimmed, inner spaces collapsed, lower-cased): refunds, amount, known orders."""
+    reason = F.lower(F.trim(F.regexp_replace(F.col("reason"), r"\s+", " ")))
+    return (refunds.select(F.to_date("refunded_at").alias("refund_date"), reason.alias("reason"), "amount",
+                           "order_known")
+            .groupBy("refund_date", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("refunds"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("refunded"),
+                 F.count_if("order_known").cast("bigint").alias("known_orders")))
+
+
+def refund_reasons_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refund_reasons_daily(refund_clean(spark, source_dir))

@@ -175,3 +175,68 @@ SELECT u.event_date, COUNT(*) AS active_users, COUNT(*) FILTER (WHERE f.first_da
        COUNT(*) FILTER (WHERE f.first_date < u.event_date) AS returning_users
 FROM u JOIN f USING (user_id) GROUP BY 1
 """
+
+_USER_DAYS_SQL = ("SELECT DISTINCT user_id, event_date FROM (" + SILVER_EVENTS_SQL + ") WHERE user_id IS NOT NULL")
+
+# Daily, weekly and 28-day active users for every date of the data.
+ACTIVE_USERS_ROLLING_SQL = """
+WITH u AS (""" + _USER_DAYS_SQL + """),
+cal AS (SELECT CAST(d AS DATE) AS day
+        FROM (SELECT unnest(generate_series(MIN(event_date), MAX(event_date), INTERVAL 1 DAY)) AS d FROM u))
+SELECT cal.day,
+       COUNT(DISTINCT u.user_id) FILTER (WHERE u.event_date = cal.day) AS dau,
+       COUNT(DISTINCT u.user_id) FILTER (WHERE u.event_date > cal.day - 7) AS wau,
+       COUNT(DISTINCT u.user_id) AS mau,
+       CASE WHEN COUNT(DISTINCT u.user_id) > 0
+            THEN (COUNT(DISTINCT u.user_id) FILTER (WHERE u.event_date = cal.day)) / COUNT(DISTINCT u.user_id)
+       END AS stickiness
+FROM cal LEFT JOIN u ON u.event_date BETWEEN cal.day - 27 AND cal.day
+GROUP BY cal.day
+"""
+
+# Weekly cohorts by first active date and how many return in each later week.
+RETENTION_COHORTS_SQL = """
+WITH u AS (""" + _USER_DAYS_SQL + """),
+f AS (SELECT user_id, MIN(event_date) AS first_date, CAST(date_trunc('week', MIN(event_date)) AS DATE) AS cohort_week
+      FROM u GROUP BY 1),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+a AS (SELECT f.cohort_week, CAST(floor((u.event_date - f.cohort_week) / 7) AS INTEGER) AS week_number,
+             COUNT(DISTINCT u.user_id) AS active_users
+      FROM u JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT a.cohort_week, a.week_number, s.cohort_size, a.active_users, a.active_users / s.cohort_size AS retention
+FROM a JOIN sizes s USING (cohort_week)
+"""
+
+# First sighting and first purchase of every buying user.
+TIME_TO_FIRST_PURCHASE_SQL = """
+WITH e AS (SELECT * FROM (""" + SILVER_EVENTS_SQL + """) WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, MIN(ts) AS first_seen, MIN(ts) FILTER (WHERE event_type = 'purchase') AS first_purchase
+      FROM e GROUP BY 1 HAVING MIN(ts) FILTER (WHERE event_type = 'purchase') IS NOT NULL)
+SELECT f.user_id, f.first_seen, f.first_purchase,
+       (epoch_us(f.first_purchase) - epoch_us(f.first_seen)) / 3.6e9 AS hours,
+       (SELECT COUNT(*) FROM e WHERE e.user_id = f.user_id AND e.ts < f.first_purchase) AS events_before
+FROM f
+"""
+
+# Each user's earliest tagged event.
+FIRST_TOUCH_CHANNEL_SQL = """
+SELECT user_id, arg_min(utm_source, (ts, event_id)) AS first_source, arg_min(utm_campaign, (ts, event_id))
+         AS first_campaign, MIN(ts) AS first_touch_at
+FROM (""" + SILVER_EVENTS_SQL + """)
+WHERE user_id IS NOT NULL AND utm_source IS NOT NULL
+GROUP BY user_id
+"""
+
+# Purchases credited to the device's latest campaign touch within seven days.
+LAST_TOUCH_ATTRIBUTION_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """),
+t AS (SELECT anonymous_id, ts, event_id, utm_source, utm_campaign FROM e WHERE utm_source IS NOT NULL),
+m AS (SELECT p.user_id, p.value,
+             (SELECT {'s': t.utm_source, 'c': t.utm_campaign} FROM t
+              WHERE t.anonymous_id = p.anonymous_id AND t.ts BETWEEN p.ts - INTERVAL 7 DAY AND p.ts
+              ORDER BY t.ts DESC, t.event_id DESC LIMIT 1) AS touch
+      FROM e p WHERE p.event_type = 'purchase')
+SELECT touch.s AS utm_source, touch.c AS utm_campaign, COUNT(*) AS purchases,
+       CAST(COALESCE(SUM(COALESCE(value, 0)), 0) AS DECIMAL(28, 2)) AS revenue, COUNT(DISTINCT user_id) AS buyers
+FROM m GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brightlake.operators.ordered import previous_value, with_bucket
 from brightlake.operators.sessions import BUCKET_SECONDS, sessionize
-from brightlake.plans.silver import silver_events
+from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
 
 
 def sessionize_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,3 +156,81 @@ def product_navigation_rank(events: DataFrame) -> DataFrame:
 
 def product_navigation_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_navigation_rank(silver_events(spark, source_dir))
+
+
+def campaign_conversion(sessioned: DataFrame) -> DataFrame:
+    """Per entry source and campaign (the tags of a visit's first event): visits, buying visits, revenue.
+
+    Visits are first reduced to one row each with algebraic aggregates, so a
+    device with many visits is combined map-side.
+    """
+    buy = F.col("event_type") == "purchase"
+    visits = sessioned.groupBy("anonymous_id", "session_number").agg(
+        F.min_by(F.struct("utm_source", "utm_campaign"), F.struct("ts", "event_id")).alias("_entry"),
+        F.count_if(buy).alias("_buys"),
+        F.sum(F.when(buy, F.coalesce("value", F.lit(0)))).alias("_rev"))
+    per = visits.groupBy(F.col("_entry.utm_source").alias("entry_source"),
+                         F.col("_entry.utm_campaign").alias("entry_campaign")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("_buys") > 0).alias("buying_visits"),
+        F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    return per.select("entry_source", "entry_campaign", F.col("visits").cast("bigint"),
+                      F.col("buying_visits").cast("bigint"), "revenue",
+                      (F.col("buying_visits") / F.col("visits")).alias("conversion_rate"))
+
+
+def campaign_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaign_conversion(sessionize(silver_events(spark, source_dir)))
+
+
+# Visit numbers per device in SQL: a gap of more than 30 minutes opens a new visit.
+SESSIONED_EVENTS_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 1800000000
+                     THEN 1 ELSE 0 END AS is_start
+      FROM e WINDOW w AS (PARTITION BY anonymous_id ORDER BY ts, event_id)),
+n AS (SELECT *, CAST(SUM(is_start) OVER (PARTITION BY anonymous_id ORDER BY ts, event_id
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER)
+                  AS session_number
+      FROM g)
+SELECT *, MIN(ts) OVER (PARTITION BY anonymous_id, session_number) AS session_start FROM n
+"""
+
+SESSIONIZE_SQL = ("SELECT event_id, anonymous_id, ts, session_number, session_start FROM ("
+                  + SESSIONED_EVENTS_SQL + ")")
+
+# One row per visit with its span, size and entry source.
+SESSION_SUMMARY_SQL = """
+SELECT anonymous_id, session_number, MIN(user_id) AS user_id, MIN(ts) AS started_at, MAX(ts) AS ended_at,
+       (epoch_us(MAX(ts)) - epoch_us(MIN(ts))) / 1e6 AS duration_seconds, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE event_type = 'product_view') AS product_views,
+       COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_carts,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(COALESCE(SUM(COALESCE(value, 0)) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(28, 2)) AS revenue,
+       COUNT(*) = 1 AS bounced, arg_min(utm_source, (ts, event_id)) AS entry_source
+FROM (""" + SESSIONED_EVENTS_SQL + """)
+GROUP BY anonymous_id, session_number
+"""
+
+# Next-step counts between event types within visits, exits included.
+NAVIGATION_TRANSITIONS_SQL = """
+WITH t AS (SELECT event_type AS from_type,
+                  COALESCE(lead(event_type) OVER (PARTITION BY anonymous_id, session_number ORDER BY ts, event_id),
+                           'exit') AS to_type
+           FROM (""" + SESSIONED_EVENTS_SQL + """))
+SELECT from_type, to_type, COUNT(*) AS transitions,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_type) AS share
+FROM t GROUP BY 1, 2
+"""
+
+# Visits, buying visits and revenue per entry source and campaign.
+CAMPAIGN_CONVERSION_SQL = """
+WITH v AS (SELECT anonymous_id, session_number, arg_min(utm_source, (ts, event_id)) AS entry_source,
+                  arg_min(utm_campaign, (ts, event_id)) AS entry_campaign,
+                  COUNT(*) FILTER (WHERE event_type = 'purchase') AS buys,
+                  SUM(COALESCE(value, 0)) FILTER (WHERE event_type = 'purchase') AS rev
+           FROM (""" + SESSIONED_EVENTS_SQL + """) GROUP BY 1, 2)
+SELECT entry_source, entry_campaign, COUNT(*) AS visits, COUNT(*) FILTER (WHERE buys > 0) AS buying_visits,
+       CAST(COALESCE(SUM(rev), 0) AS DECIMAL(28, 2)) AS revenue,
+       (COUNT(*) FILTER (WHERE buys > 0)) / COUNT(*) AS conversion_rate
+FROM v GROUP BY 1, 2
+"""
