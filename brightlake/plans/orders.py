@@ -170,3 +170,21 @@ FROM (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id
 JOIN (SELECT order_id, COUNT(DISTINCT version) AS versions FROM shop_orders GROUP BY order_id) v
   ON v.order_id = o.order_id
 """
+
+# When each order first reached each status, and the hours to pay, ship and deliver.
+ORDER_FULFILMENT_TIMES_SQL = """
+WITH o AS (SELECT *, lower(trim(status)) AS s FROM shop_orders),
+f AS (SELECT order_id, arg_max(placed_at, version) AS placed_at,
+             MIN(updated_at) FILTER (WHERE s = 'paid') AS paid_at,
+             MIN(updated_at) FILTER (WHERE s = 'shipped') AS shipped_at,
+             MIN(updated_at) FILTER (WHERE s = 'delivered') AS delivered_at,
+             MIN(updated_at) FILTER (WHERE s = 'cancelled') AS cancelled_at,
+             MIN(updated_at) FILTER (WHERE s = 'returned') AS returned_at,
+             arg_max(s, version) AS final_status
+      FROM o GROUP BY 1)
+SELECT order_id, placed_at, paid_at, shipped_at, delivered_at, cancelled_at, returned_at,
+       (epoch_us(paid_at) - epoch_us(placed_at)) / 3.6e9 AS hours_to_pay,
+       (epoch_us(shipped_at) - epoch_us(placed_at)) / 3.6e9 AS hours_to_ship,
+       (epoch_us(delivered_at) - epoch_us(placed_at)) / 3.6e9 AS hours_to_deliver, final_status
+FROM f
+"""

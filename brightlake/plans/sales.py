@@ -14,7 +14,8 @@ from brightlake.functions.money import NET_TYPE, TOTAL_TYPE, line_net
 from brightlake.functions.text import clean_category
 from brightlake.lake import Lake, read_table, run_lake, write_table
 from brightlake.operators.ranking import with_rank
-from brightlake.plans.orders import order_latest
+from brightlake.plans.orders import ORDER_LATEST_SQL, order_latest
+from brightlake.plans.silver import SILVER_EVENTS_SQL
 from brightlake.session import read_source
 
 SALES_COLUMNS = [
@@ -388,3 +389,74 @@ SELECT s.user_id, CAST(COALESCE(u.orders, 0) AS BIGINT) AS orders,
        CAST(DATE '2026-03-31' - u.last_order_date AS INTEGER) AS days_since_last
 FROM shoppers s LEFT JOIN per_user u ON u.user_id = s.user_id
 """
+
+# Recency, frequency and monetary scores 1 to 5 from ranks with ties sharing the lowest rank.
+RFM_SCORES_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """),
+u AS (SELECT user_id, CAST(DATE '2026-03-31' - MAX(order_date) AS INTEGER) AS recency_days,
+             COUNT(DISTINCT order_id) AS frequency, CAST(SUM(net) AS DECIMAL(28, 4)) AS monetary
+      FROM facts WHERE user_id IS NOT NULL GROUP BY 1),
+r AS (SELECT *, rank() OVER (ORDER BY recency_days DESC) AS rr, rank() OVER (ORDER BY frequency) AS fr,
+             rank() OVER (ORDER BY monetary) AS mr, COUNT(*) OVER () AS n FROM u)
+SELECT user_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER) AS r_score, CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER) AS m_score,
+       CAST(1 + floor(5 * (rr - 1) / n) AS INTEGER)::VARCHAR || CAST(1 + floor(5 * (fr - 1) / n) AS INTEGER)::VARCHAR
+         || CAST(1 + floor(5 * (mr - 1) / n) AS INTEGER)::VARCHAR AS rfm
+FROM r
+"""
+
+# Net sales per region and date with the running total and the trailing seven-day average.
+REVENUE_RUNNING_TOTALS_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """),
+d AS (SELECT region, order_date, SUM(net) AS net_sales FROM facts GROUP BY 1, 2)
+SELECT region, order_date, CAST(net_sales AS DECIMAL(28, 4)) AS net_sales,
+       CAST(SUM(net_sales) OVER (PARTITION BY region ORDER BY order_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28, 4)) AS running_total,
+       CAST(SUM(net_sales) OVER (PARTITION BY region ORDER BY order_date
+                                 RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) / 7 AS avg_7d
+FROM d
+"""
+
+# Pairs of products in at least three common orders, with co-order counts and lift.
+BASKET_AFFINITY_SQL = """
+WITH facts AS (""" + SALES_FACTS_SQL + """),
+i AS (SELECT DISTINCT order_id, product_id FROM facts WHERE product_id IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT order_id) AS n FROM facts),
+p AS (SELECT product_id, COUNT(*) AS orders FROM i GROUP BY 1),
+t AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS together
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2 HAVING COUNT(*) >= 3)
+SELECT t.product_a, t.product_b, t.together, pa.orders AS orders_a, pb.orders AS orders_b,
+       t.together * n.n / (pa.orders * pb.orders) AS lift
+FROM t JOIN p pa ON pa.product_id = t.product_a JOIN p pb ON pb.product_id = t.product_b, n
+"""
+
+# Views, viewers, cart adds and units ordered per catalog product.
+PRODUCT_CONVERSION_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """),
+facts AS (""" + SALES_FACTS_SQL + """),
+a AS (SELECT product_id, COUNT(*) FILTER (WHERE event_type = 'product_view') AS views,
+             COUNT(DISTINCT anonymous_id) FILTER (WHERE event_type = 'product_view') AS viewers,
+             COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS carts
+      FROM e WHERE product_id IS NOT NULL GROUP BY 1),
+o AS (SELECT product_id, SUM(quantity) AS units FROM facts WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT p.product_id, COALESCE(a.views, 0) AS views, COALESCE(a.viewers, 0) AS viewers,
+       COALESCE(a.carts, 0) AS carts, CAST(COALESCE(o.units, 0) AS BIGINT) AS units_ordered,
+       CASE WHEN COALESCE(a.views, 0) > 0 THEN a.carts / a.views END AS cart_rate
+FROM products p LEFT JOIN a ON a.product_id = p.product_id LEFT JOIN o ON o.product_id = p.product_id
+"""
+
+# Purchase events against orders: presence, amounts and user differences per order id.
+PURCHASE_ORDER_MATCH_SQL = """
+WITH e AS (SELECT * FROM (""" + SILVER_EVENTS_SQL + """) WHERE event_type = 'purchase' AND order_id IS NOT NULL),
+pe AS (SELECT order_id, COUNT(*) AS n, SUM(value) AS v, list(user_id) FILTER (WHERE user_id IS NOT NULL) AS uids
+       FROM e GROUP BY 1),
+o AS (""" + ORDER_LATEST_SQL + """)
+SELECT COALESCE(pe.order_id, o.order_id) AS order_id, pe.order_id IS NOT NULL AS in_events,
+       o.order_id IS NOT NULL AS in_orders, CAST(COALESCE(pe.n, 0) AS BIGINT) AS purchase_events,
+       CAST(pe.v AS DECIMAL(28, 2)) AS event_value, o.goods_total,
+       CAST(pe.v - o.goods_total AS DECIMAL(29, 4)) AS value_diff, o.channel,
+       COALESCE(o.user_id IS NOT NULL AND len(list_filter(pe.uids, lambda u: u <> o.user_id)) > 0, false)
+         AS user_mismatch
+FROM pe FULL OUTER JOIN o ON o.order_id = pe.order_id
+"""

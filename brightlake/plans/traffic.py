@@ -216,3 +216,19 @@ s4 AS (SELECT s3.*, (SELECT MIN(ts) FROM e WHERE e.anonymous_id = s3.anonymous_i
 SELECT event_date, COUNT(*) AS viewed, COUNT(t2) AS carted, COUNT(t3) AS checked_out, COUNT(t4) AS purchased
 FROM s4 GROUP BY 1
 """
+
+# Devices with at least 5% of all silver events and their activity profile.
+BOT_TRAFFIC_FLAGS_SQL = """
+WITH e AS (""" + SILVER_EVENTS_SQL + """),
+tot AS (SELECT COUNT(*) AS n FROM e),
+d AS (SELECT anonymous_id, COUNT(*) AS events, COUNT(DISTINCT event_date) AS active_days,
+             COUNT(DISTINCT user_id) AS users, COUNT(*) FILTER (WHERE event_type = 'product_view') AS product_views,
+             COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+      FROM e GROUP BY 1),
+h AS (SELECT anonymous_id, MAX(c) AS peak_hour_events
+      FROM (SELECT anonymous_id, date_trunc('hour', ts), COUNT(*) AS c FROM e GROUP BY 1, 2) GROUP BY 1)
+SELECT d.anonymous_id, d.events, d.events / tot.n AS share, d.active_days, d.users, d.product_views, d.purchases,
+       h.peak_hour_events
+FROM d JOIN h USING (anonymous_id), tot
+WHERE d.events >= 0.05 * tot.n
+"""

@@ -234,3 +234,16 @@ SELECT entry_source, entry_campaign, COUNT(*) AS visits, COUNT(*) FILTER (WHERE
        (COUNT(*) FILTER (WHERE buys > 0)) / COUNT(*) AS conversion_rate
 FROM v GROUP BY 1, 2
 """
+
+# Carted and abandoned visits per start date and the cart value left behind.
+CART_ABANDONMENT_SQL = """
+WITH v AS (SELECT anonymous_id, session_number, CAST(MIN(ts) AS DATE) AS session_date,
+                  COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+                  COUNT(*) FILTER (WHERE event_type = 'purchase') AS buys,
+                  SUM(COALESCE(value, 0)) FILTER (WHERE event_type = 'add_to_cart') AS cart_value
+           FROM (""" + SESSIONED_EVENTS_SQL + """) GROUP BY 1, 2)
+SELECT session_date, COUNT(*) AS carted_sessions, COUNT(*) FILTER (WHERE buys = 0) AS abandoned_sessions,
+       (COUNT(*) FILTER (WHERE buys = 0)) / COUNT(*) AS abandonment_rate,
+       CAST(COALESCE(SUM(cart_value) FILTER (WHERE buys = 0), 0) AS DECIMAL(28, 2)) AS abandoned_value
+FROM v WHERE carts > 0 GROUP BY 1
+"""
