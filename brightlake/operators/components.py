@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brightlake.session import shared_root
+
 MAX_ROUNDS = 200
 
 
@@ -25,6 +27,7 @@ def min_right_label(edges: DataFrame, left: str, right: str, max_rounds: int = M
     ``edges`` has columns ``left`` and ``right`` (non-null); duplicates are
     fine.  Raises if the labels have not settled after ``max_rounds`` rounds.
     """
+    shared_root(edges.sparkSession)
     e = edges.select(left, right).distinct().checkpoint()
     labels = e.select(right).distinct().withColumn("label", F.col(right)).checkpoint()
     for _ in range(max_rounds):

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brightlake.session import shared_root
+
 DAMPING = 0.85
 MAX_ROUNDS = 500
 CHECKPOINT_EVERY = 5
@@ -29,6 +31,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     ``1e-4 / n`` keeps that under a hundredth of the smallest possible score
     ``(1 - damping) / n``, so every score is within 1% of the fixed point.
     """
+    shared_root(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))

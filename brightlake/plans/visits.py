@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brightlake.operators.ordered import previous_value, with_bucket
 from brightlake.operators.sessions import BUCKET_SECONDS, sessionize
 from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
+from brightlake.session import shared_root
 
 
 def sessionize_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,6 +145,7 @@ def product_navigation_rank(events: DataFrame) -> DataFrame:
     """PageRank of viewed products over session navigation, with each product's incoming weight."""
     from brightlake.operators.pagerank import pagerank
 
+    shared_root(events.sparkSession)
     edges = product_flow_edges(sessionize(events)).checkpoint()
     nodes = (events.filter((F.col("event_type") == "product_view") & F.col("product_id").isNotNull())
              .select(F.col("product_id").alias("node")).distinct().checkpoint())
