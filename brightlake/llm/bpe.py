@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: One bit of the upper bitmap stands for a block of 256 ranks.
 _BLOCK_BITS, _IN_BLOCK = 8, 255
 #: Pieces whose ids a worker remembers, and the longest that it does.
-_REMEMBERED, _REMEMBERED_CHARS = 1_000_000, 64
+_REMEMBERED, _REMEMBERED_CHARS = 800_000, 64
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -133,38 +133,27 @@ def _encoder(content: bytes) -> Encoder:
     return Encoder(content)
 
 
-def coder(spark: SparkSession, rank_file: str) -> tuple:
-    """Two column functions, encode and decode, for the rank file at a path that the driver can open.
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded`` instead of the text.
 
-    ``encode`` gives a text's ids as little-endian unsigned 32-bit integers in
-    one binary value, and none for a null text.  ``decode`` gives the bytes of
-    such a value.  No special tokens are used.  The file, about a megabyte, is
-    broadcast.
+    ``ids`` packs a text's ids as little-endian unsigned 32-bit integers, and
+    ``decoded`` holds the bytes that these ids stand for.  A null text has no
+    ids, and no special tokens are used.  The rank file, about a megabyte, is
+    read where this is called and broadcast.
     """
     with open(rank_file, "rb") as file:
-        content = spark.sparkContext.broadcast(file.read())
+        content = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # one function for both ways: a second would keep another Python worker and its memory for every task
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(content.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(content.value)
-        for ids in batches:
-            yield pd.Series([encoder.decode(x or b"") for x in ids], dtype=object)
+            ids = [encoder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
 
-    return encode, decode
-
-
-def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (packed, see ``coder``) and ``decoded``, the bytes that the ids stand for, instead of the text."""
-    encode, decode = coder(docs.sparkSession, rank_file)
     others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
-    encoded = docs.select(*others, encode(F.col(text)).alias("ids"))
-    return encoded.select(*others, "ids", decode(F.col("ids")).alias("decoded"))
+    return docs.select(*others, code(F.col(text)).alias("_coded")).select(*others, "_coded.ids", "_coded.decoded")
 
 
 def n_tokens(ids: Column) -> Column:
