@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightlake.llm.hashing import BYTE_VALUES, SpanHashes, mixed
 from brightlake.operators.components import connected_components
 from brightlake.session import read_source, shared_root
 
@@ -33,32 +34,22 @@ SLACK = 0.27
 BUCKET_ROWS, FAMILY_SHINGLES = 4096, 2_000_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 2 ** 63, 2 * HASHES * MINIMA, dtype=np.uint64) | np.uint64(1)
-_BYTE_VALUES = np.random.default_rng(8).integers(0, 2 ** 63, 256, dtype=np.uint64)
+#: Capital letters count as small ones.
+_BYTE_VALUES = BYTE_VALUES.copy()
 _BYTE_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_BASE = 0x9E3779B97F4A7C15
-_UNDO = pow(_BASE, -1, 2 ** 64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text that are hashed at a time.
 _SLAB = 1 << 21
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
-
-
 def _word_hashes(joined: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in ``joined``, and where the words start.  A-Z count as a-z."""
     data = np.frombuffer(joined, np.uint8)
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
     starts, stops = edges[::2], edges[1::2]
-    # a word is a difference of two prefix sums, moved back to the power of its start
-    powers = np.cumprod(np.full(len(data) + 1, _BASE, np.uint64))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * powers[:-1])])
-    undo = np.cumprod(np.full(len(data) + 1, _UNDO, np.uint64))
-    return _mixed((sums[stops] - sums[starts]) * undo[starts]), starts
+    return SpanHashes(data, _BYTE_VALUES).spans(starts, stops), starts
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -79,8 +70,8 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
         bounds = np.searchsorted(starts, np.cumsum([0, *[len(x) + 1 for x in slab]]))
         runs = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
         for j in range(words):
-            runs = runs * np.uint64(_BASE) + hashes[j:len(runs) + j]
-        runs = _mixed(runs)
+            runs = runs * _STEP + hashes[j:len(runs) + j]
+        runs = mixed(runs)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= words:
                 sets.append(np.unique(runs[a:b - words + 1]))
@@ -106,8 +97,8 @@ def _sketches(words: int):
                     joined, starts = np.concatenate(full), np.cumsum([0, *[len(s) for s in full[:-1]]])
                     minima = np.stack([np.minimum.reduceat(joined * seed, starts) for seed in _SEEDS], 1)
                     numbers = np.arange(HASHES, dtype=np.uint64)
-                    tables = _mixed(_mixed(minima[:, :HASHES] + numbers) + minima[:, HASHES:2 * HASHES]).view(np.int64)
-                    low = _mixed(minima).astype(np.uint8)
+                    tables = mixed(mixed(minima[:, :HASHES] + numbers) + minima[:, HASHES:2 * HASHES]).view(np.int64)
+                    low = mixed(minima).astype(np.uint8)
                 found = 0
                 for s in sets:
                     if len(s):
@@ -136,7 +127,7 @@ def spanning_edges(size: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
     return edges
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of each ``block`` together, from batches in which blocks follow each other."""
     held: list[pd.DataFrame] = []
     for batch in batches:
@@ -157,7 +148,7 @@ def _edges_in_groups(near_in: Callable[[pd.DataFrame], Callable[[int, np.ndarray
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a: list[int] = []
         b: list[int] = []
-        for group in _whole_groups(batches):
+        for group in whole_groups(batches):
             if len(group) > 1:
                 rows = group["row"].to_numpy()
                 for i, j in spanning_edges(len(group), near_in(group)):
