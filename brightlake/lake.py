@@ -21,9 +21,9 @@ from brightlake.session import shared_root, utc
 
 LAYERS = ("bronze", "silver", "gold")
 LAYER_PURPOSE = {
-    "bronze": "Raw ingestion layer",
-    "silver": "Cleaned and enriched layer",
-    "gold": "Business aggregates and KPIs",
+    "bronze": "Topic messages and report lines as they arrived",
+    "silver": "Typed, valid and deduplicated events, orders and accounts",
+    "gold": "Daily traffic, sales and customer measures",
 }
 
 

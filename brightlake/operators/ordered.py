@@ -39,9 +39,10 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], col: str, out:
     wb = Window.partitionBy(key).orderBy(BUCKET)
     summary = summary.withColumn("_carried", F.lag("_bucket_last").over(wb)).drop("_bucket_last")
     return (df.withColumn(out, F.lag(col).over(w))
+            .withColumn("_first", F.row_number().over(w) == 1)
             .join(summary, [key, BUCKET], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carried")))
-            .drop("_carried"))
+            .withColumn(out, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col(out)))
+            .drop("_carried", "_first"))
 
 
 def running_sum(df: DataFrame, key: str, order: Sequence[str], col: str, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,10 @@ def publish_to_topic(lake: Lake, events: DataFrame, name: str = "clickstream_eve
     try:
         state = lake.spark.read.parquet(path)
         start = state.groupBy("partition").agg(F.max("offset").alias("_last")).collect()
-    except Exception:  # the topic does not exist yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # the topic does not exist yet
         state, start = None, []
     messages = publish(events, state)
     write_table(lake, messages, "bronze", name, mode="append")

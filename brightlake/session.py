@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +26,15 @@ def shared_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``), which on a cluster lives on shared
     storage that every executor can reach.  A setting found only in the
     configuration is applied to the context so ``DataFrame.checkpoint`` uses
-    it too.  A session in local mode runs on one machine, so when nothing is
-    set there a fresh local folder serves; a cluster session must set it.
+    it too.  Where nothing is set, a folder in the SQL warehouse serves, which
+    all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
-        if not root and sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="brightlake-")
         if not root:
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder: streaming checkpoints "
-                "and iterative jobs keep their state there"
-            )
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
