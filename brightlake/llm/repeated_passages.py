@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ CHUNK_BYTES, BLOCK_BYTES = 4 << 20, 8 << 20
 _NO_ID = np.iinfo(np.int64).max
 
 CHUNKS = "chunk long, doc_ids array<long>, lengths array<long>, data binary"
+#: ``data`` is compressed here and in stretches, as it is shuffled several times.
 #: Stretches of text: where each starts in its chunk, how many suffixes it holds, and their documents' ids.
 STRETCHES = "block long, chunk long, starts binary, counts binary, ids binary, data binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -48,7 +50,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     size = 0
 
     def chunk() -> pd.DataFrame:
-        return pd.DataFrame({"chunk": [number], "doc_ids": [ids], "lengths": [[len(t) for t in texts]], "data": [b"".join(texts)]})
+        return pd.DataFrame({"chunk": [number], "doc_ids": [ids], "lengths": [[len(t) for t in texts]], "data": [zstandard.compress(b"".join(texts))]})
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -98,7 +100,7 @@ def _tell_values(blocks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, lengths, data in zip(batch["chunk"], batch["lengths"], batch["data"]):
-                found = Stretches(np.asarray(lengths, np.int64), data)
+                found = Stretches(np.asarray(lengths, np.int64), zstandard.decompress(data))
                 _, first = np.unique(found.values, return_index=True)
                 of = found.blocks(blocks)
                 short = (found.values >> np.uint64(32)).astype(np.uint32)
@@ -125,6 +127,7 @@ def _send_stretches(blocks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, ids, lengths, data, told in zip(*[batch[c] for c in ("chunk", "doc_ids", "lengths", "data", "told")]):
+                data = zstandard.decompress(data)
                 found = Stretches(np.asarray(lengths, np.int64), data)
                 if not len(found.values):
                     continue
@@ -156,7 +159,7 @@ def _send_stretches(blocks: int):
                 for block, part in _by_block(sent[np.argsort(of[sent], kind="stable")], of):
                     pieces = b"".join([text[a:b].tobytes() for a, b in zip(
                         found.starts[part].tolist(), (found.starts[part] + found.counts[part] + LENGTH - 1).tolist())])
-                    rows.append((block, chunk, _packed(found.starts[part]), _packed(found.counts[part]), _packed(ids[part]), pieces))
+                    rows.append((block, chunk, _packed(found.starts[part]), _packed(found.counts[part]), _packed(ids[part]), zstandard.compress(pieces)))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
     return run
 
@@ -164,15 +167,15 @@ def _send_stretches(blocks: int):
 def in_earlier_documents(data: bytes, suffixes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which ``suffixes`` of ``data`` have a previous factor of at least ``LENGTH`` bytes, given their documents' ids.
 
-    Suffixes are sorted by their first bytes and then by document.  Among those
-    with the same beginning the nearest earlier document thus lies before, and
-    the least one first.
+    Suffixes are sorted by their first eight bytes, then by a hash of the first
+    ``LENGTH`` and then by document.  Equal beginnings thus stand together as in
+    full lexicographic order, and the nearest earlier document lies before.
     """
-    words = [np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[suffixes + k].astype(np.uint64) for k in range(0, LENGTH - 7, 8)]
-    words.append(np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[suffixes + LENGTH - 8].astype(np.uint64))
-    order = np.lexsort((ids, *words[::-1]))
+    first = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[suffixes].astype(np.uint64)
+    whole = SpanHashes(np.frombuffer(data, np.uint8)).every(LENGTH)[suffixes]
+    order = np.lexsort((ids, whole, first))
     new = np.ones(len(order), bool)
-    new[1:] = np.any([np.diff(w[order]) != 0 for w in words], axis=0)
+    new[1:] = (np.diff(first[order]) != 0) | (np.diff(whole[order]) != 0)
     earliest = ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
     found = np.zeros(len(order), bool)
     found[order] = ids[order] > earliest
@@ -192,7 +195,7 @@ def _find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts_all = np.concatenate(counts)
             within = np.arange(counts_all.sum()) - np.repeat(np.cumsum(counts_all) - counts_all, counts_all)
             offsets = np.cumsum(counts_all + LENGTH - 1) - (counts_all + LENGTH - 1)
-            found = in_earlier_documents(b"".join(group["data"]), np.repeat(offsets, counts_all) + within,
+            found = in_earlier_documents(b"".join(map(zstandard.decompress, group["data"])), np.repeat(offsets, counts_all) + within,
                                          np.repeat(np.concatenate(ids), counts_all))
             places = np.repeat(np.concatenate(starts), counts_all) + within
             for chunk, a, b in zip(group["chunk"].tolist(), np.cumsum(sizes) - sizes, np.cumsum(sizes)):
@@ -207,7 +210,7 @@ def _find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for ids, lengths, data, told in zip(*[batch[c] for c in ("doc_ids", "lengths", "data", "told")]):
-            text = np.frombuffer(data, np.uint8)
+            text = np.frombuffer(zstandard.decompress(data), np.uint8)
             ranges = np.concatenate([np.frombuffer(r, "<i8") for r in told] or [np.zeros(0, np.int64)]).reshape(-1, 2)
             depth = np.bincount(ranges[:, 0], minlength=len(text) + 1) - np.bincount(ranges[:, 1], minlength=len(text) + 1)
             gone = np.cumsum(depth)[:-1] > 0
