@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brightlake.llm.sampling import sample_texts
 from brightlake.session import read_source
 
 #: Kind, pattern, the group whose length counts, and its least length; in the order in which equal starts are listed.
@@ -69,11 +70,9 @@ def train(samples: DataFrame, text: str = "text", is_random: str = "is_random")
 def labelled_strings(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training strings: identifiers joined from the words of a sample of documents, and digests of these words.
 
-    The sample holds at most ``documents`` documents, those with the smallest hashes.
+    The sample holds at most ``documents`` different texts.
     """
-    sample = (docs.select(F.substring(text, 1, 20_000).alias("text")).filter("text is not null")
-              .orderBy(F.xxhash64("text")).limit(documents))
-    words = sample.select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0)))).alias("word"))
+    words = sample_texts(docs, documents, text).select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0)))).alias("word"))
     words = words.distinct()
     digest = F.unhex(F.sha2("word", 256))
     number = (F.crc32(F.col("word").cast("binary")) % 100).cast("string")
