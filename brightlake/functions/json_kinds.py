@@ -1,22 +1,32 @@
 """Typed access to JSON message bodies through Spark's VARIANT type.
 
-A body is parsed once with ``try_parse_json``; each field is then read by
+A body is parsed once by ``with_json_object``; each field is then read by
 path.  A field keeps its value only when its JSON kind is the expected one,
 so ``"user_id": "12"`` and ``"user_id": 12`` can be told apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_KIND = "BIGINT"
 STRING_KIND = "STRING"
 
 
-def parse_variant(body: Column) -> Column:
-    """VARIANT of a JSON text, null when the text is not JSON."""
-    return F.try_parse_json(body)
+def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the VARIANT of a text that is exactly one JSON object, else null.
+
+    Spark's parser stops behind the first value and ignores the rest.  So the
+    text is parsed as the first item of a list that ends with the text's hash:
+    the hash is the second item only if nothing else follows the object.
+    """
+    mark = F.xxhash64(text)
+    v = F.col(name)
+    alone = F.try_variant_get(v, "$[1]", "bigint") == mark
+    return (df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+            .withColumn(name, F.when(alone, F.try_variant_get(v, "$[0]", "variant")))
+            .withColumn(name, F.when(is_object(v), v)))
 
 
 def field(v: Column, path: str) -> Column:

@@ -11,7 +11,7 @@ the catalog is only an index: a table can always be read back by path.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,9 @@ LAYER_PURPOSE = {
 
 @dataclass(frozen=True)
 class Lake:
-    """``namespace`` (default: the environment) prefixes the catalog schemas.
+    """``roots`` gives layers a root folder of their own, such as another storage container.
+
+    ``namespace`` (default: the environment) prefixes the catalog schemas.
 
     Give two lakes of one environment under different roots their own
     namespaces when one session uses both: a schema keeps the location it
@@ -40,6 +42,7 @@ class Lake:
     root: str
     env: str = "dev"
     namespace: str | None = None
+    roots: Mapping[str, str] | None = None
 
     def schema(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -47,7 +50,8 @@ class Lake:
         return f"{self.namespace or self.env}_{layer}"
 
     def location(self, layer: str) -> str:
-        return f"{self.root.rstrip('/')}/{self.env}/{layer}"
+        root = (self.roots or {}).get(layer, self.root)
+        return f"{root.rstrip('/')}/{self.env}/{layer}"
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.location(layer)}/{name}"
@@ -99,20 +103,29 @@ def write_table(lake: Lake, df: DataFrame, layer: str, name: str, mode: str = "o
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-    _register(lake, layer, name, path, partition_by)
+    _register(spark, lake.qualified(layer, name), path, df.schema, partition_by)
     return path
 
 
-def _register(lake: Lake, layer: str, name: str, path: str, partition_by: Sequence[str]) -> None:
-    spark = lake.spark
-    table = lake.qualified(layer, name)
+def _register(spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
+    """Enter a written folder in the catalog; its schema is given, since an empty partitioned folder has no files."""
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=path, source="parquet")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
 
+def empty_partition(lake: Lake, layer: str, name: str, column: str, value: object) -> None:
+    """Replace the partition ``column = value`` of a registered table by no rows."""
+    table = lake.qualified(layer, name)
+    others = StructType([f for f in lake.spark.table(table).schema if f.name != column])
+    lake.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{value}') SELECT * FROM {{nothing}}",
+                   nothing=lake.spark.createDataFrame([], others))
+
+
 def read_table(lake: Lake, layer: str, name: str, schema: StructType | None = None,
                stream: bool = False) -> DataFrame:
     """A layer table as a batch or streaming DataFrame.
@@ -152,9 +165,7 @@ class Generations:
         spark = self.lake.spark
         table = self.lake.qualified(self.layer, self.name)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
-        if partition_by:
-            spark.catalog.recoverPartitions(table)
+        _register(spark, table, path, df.schema, partition_by)
         return path
 
     def current(self) -> DataFrame:

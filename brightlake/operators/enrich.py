@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def enrich(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str], matched: str = "matched") -> DataFrame:
+def enrich(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str], matched: str = "matched",
+           spread_by: str | None = None) -> DataFrame:
     """Left-join ``columns`` of ``dim`` (unique on ``on``) and flag facts that found a row.
 
     Spark picks the join strategy: a small dimension is broadcast by the
-    planner's size estimate, a large one is shuffled; neither is forced.
+    planner's size estimate, a large one is shuffled; neither is forced.  Facts
+    without a key match nothing; with ``spread_by``, a bigint column, a shuffle
+    spreads them by its values instead of sending them all to one task.
     """
     d = dim.select(F.col(on), *columns, F.lit(True).alias("_found"))
-    return (facts.join(d, on, "left")
+    keys = [on]
+    if spread_by:
+        facts = facts.withColumn("_spread", F.when(F.col(on).isNull(), F.col(spread_by)).otherwise(F.lit(0).cast("bigint")))
+        d = d.withColumn("_spread", F.lit(0).cast("bigint"))
+        keys.append("_spread")
+    return (facts.join(d, keys, "left").drop("_spread")
             .withColumn(matched, F.coalesce(F.col("_found"), F.lit(False)))
             .drop("_found"))

@@ -54,10 +54,7 @@ def parse_clicks(bronze: DataFrame) -> DataFrame:
 
     ok = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     staged = (
-        bronze.select("topic_partition", "topic_offset", "enqueued_at", "raw")
-        .withColumn("_utf8", ok)
-        .withColumn("_v", F.when(F.col("_utf8"), J.parse_variant(text)))
-        .withColumn("_v", F.when(J.is_object(F.col("_v")), F.col("_v")))
+        J.with_json_object(bronze.select("topic_partition", "topic_offset", "enqueued_at", "raw"), F.when(ok, text), "_v")
         .withColumn("_ts_text", F.try_variant_get(ts_sub, "$", "string"))
         .withColumn("_uid_text", uid_text)
         .withColumn("_val_text", F.try_variant_get(val_sub, "$", "string"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.functions.json_kinds import json_kind
+from brightlake.functions.json_kinds import json_kind, with_json_object
+from brightlake.lake import read_table, run_lake, write_table
 from brightlake.operators.parse import parse_clicks
 from brightlake.operators.validate import click_rules, with_reasons
 from brightlake.plans.orders import order_latest
 from brightlake.plans.refunds import refund_clean
-from brightlake.plans.silver import CLICK_CHECKED_SQL, build_silver, bronze_clicks, silver_events
+from brightlake.plans.silver import CLICK_CHECKED_SQL, bronze_clicks, build_silver, silver_events, write_silver
 from brightlake.session import read_source
 
 
@@ -95,9 +96,8 @@ def schema_drift(bronze: DataFrame) -> DataFrame:
     """
     spark = bronze.sparkSession
     text = F.col("raw").cast("string")
-    body = (bronze.select(F.when(F.is_valid_utf8(text), text).alias("_text"))
-            .withColumn("_v", F.try_parse_json("_text"))
-            .withColumn("_v", F.when(F.schema_of_variant("_v").startswith("OBJECT"), F.col("_v")))
+    texts = bronze.select(F.when(F.is_valid_utf8(text), text).alias("_text"))
+    body = (with_json_object(texts, F.col("_text"), "_v")
             .withColumn("_raw", F.when(F.col("_v").isNotNull(), F.from_json("_text", "map<string,string>")))
             .withColumn("app_version", F.try_variant_get("_v", "$.device.app_version", "string"))
             .withColumn("app_version", F.when(
@@ -113,12 +113,13 @@ def schema_drift_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return schema_drift(bronze_clicks(spark, source_dir))
 
 
-def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, valid: DataFrame) -> DataFrame:
+def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Bronze positions against silver plus quarantine positions, as multisets, in one row.
 
     Both sides are counted per (partition, offset) and full-outer joined, so
     a position is compared once however often it occurs.  ``duplicates_dropped``
-    counts missing positions whose valid event id sits in silver elsewhere.
+    counts missing positions whose valid event id sits in silver elsewhere;
+    only the messages at missing positions are parsed for it.
     """
     key = ["topic_partition", "topic_offset"]
     src = bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("_s"))
@@ -126,7 +127,8 @@ def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, valid
     both = src.join(tgt, key, "full").fillna(0, ["_s", "_t"])
     kept = silver.select("event_id", F.col("topic_partition").alias("_sp"), F.col("topic_offset").alias("_so"))
     missing = both.filter(F.col("_s") > F.col("_t")).select(*key)
-    redelivered = (missing.join(valid.select(*key, "event_id").dropDuplicates(key), key)
+    valid = build_silver(bronze.join(missing, key, "left_semi")).valid
+    redelivered = (valid.select(*key, "event_id").dropDuplicates(key)
                    .join(kept, "event_id")
                    .filter((F.col("_sp") != F.col("topic_partition")) | (F.col("_so") != F.col("topic_offset")))
                    .select(*key).distinct().withColumn("_dup", F.lit(True)))
@@ -141,9 +143,12 @@ def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, valid
 
 
 def layer_reconcile_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    bronze = bronze_clicks(spark, source_dir)
-    s = build_silver(bronze)
-    return reconcile(bronze, s.events, s.quarantine, s.valid)
+    """Write bronze, silver and quarantine once and compare the stored tables."""
+    lake = run_lake(spark, "reconcile")
+    write_table(lake, bronze_clicks(spark, source_dir), "bronze", "click_events")
+    bronze = read_table(lake, "bronze", "click_events")
+    write_silver(lake, bronze)
+    return reconcile(bronze, read_table(lake, "silver", "click_events"), read_table(lake, "silver", "click_quarantine"))
 
 
 def orphan_references(events: DataFrame, latest: DataFrame, refunds: DataFrame, shoppers: DataFrame,

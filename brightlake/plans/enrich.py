@@ -26,7 +26,8 @@ def shopper_geo(shoppers: DataFrame, countries: DataFrame) -> DataFrame:
 def enrich_clicks(events: DataFrame, shoppers: DataFrame, countries: DataFrame) -> DataFrame:
     """Every event once, with shopper columns where its user_id is a known shopper."""
     dim = shopper_geo(shoppers, countries)
-    return enrich(events, dim, "user_id", ["segment", "country_code", "country_name", "region"]).select(*ENRICHED_COLUMNS)
+    joined = enrich(events, dim, "user_id", ["segment", "country_code", "country_name", "region"], spread_by="event_id")
+    return joined.select(*ENRICHED_COLUMNS)
 
 
 def click_enrich_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,23 +9,22 @@ Tables of the clickstream path:
 
 Every job replaces whole date partitions with dynamic partition overwrite, so
 a rerun or a retried task rewrites the same partitions with the same rows.
-A partition that must be rebuilt from its own content is first written to a
-staging folder and then swapped in from there, because Spark never
-overwrites a folder it is reading.
+A partition that must be rebuilt from its own content is checkpointed first,
+because Spark never overwrites a folder it is reading.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.lake import LAYERS, Lake, read_table, write_table
+from brightlake.lake import LAYERS, Lake, empty_partition, read_table, write_table
 from brightlake.operators.parse import PARSED_COLUMNS
-from brightlake.plans.silver import build_silver
+from brightlake.plans.silver import checked_clicks, split_deliveries, write_silver
 from brightlake.plans.traffic import KPI_COLUMNS, daily_kpis
 from brightlake.session import shared_root
 from brightlake.sources.topic import BRONZE_COLUMNS, new_commits, to_bronze
@@ -40,9 +39,13 @@ def fresh_lake(spark: SparkSession, env: str = "dev") -> Lake:
     return Lake(spark, f"{shared_root(spark)}/brightlake-lakes/{tag}", env, namespace=f"{env}_{tag}")
 
 
-def replace_dates(lake: Lake, df: DataFrame, layer: str, name: str, date_col: str) -> None:
-    """Replace exactly the ``date_col`` partitions present in ``df``; other partitions stay."""
+def replace_dates(lake: Lake, df: DataFrame, layer: str, name: str, date_col: str,
+                  dates: Sequence[date] = ()) -> None:
+    """Replace the ``date_col`` partitions present in ``df`` and empty those of ``dates`` that are not; others stay."""
+    emptied = sorted(set(dates) - set(_dates(df, date_col))) if dates else []
     write_table(lake, df, layer, name, mode="overwrite_partitions", partition_by=[date_col])
+    for day in emptied:
+        empty_partition(lake, layer, name, date_col, day)
 
 
 def load_lake(lake: Lake, messages: DataFrame) -> None:
@@ -50,9 +53,7 @@ def load_lake(lake: Lake, messages: DataFrame) -> None:
     bronze = to_bronze(messages)
     write_table(lake, bronze.select(*BRONZE_COLUMNS), "bronze", "click_events", partition_by=["enqueue_date"])
     landed = read_table(lake, "bronze", "click_events")
-    s = build_silver(landed)
-    write_table(lake, s.events.select(*PARSED_COLUMNS), "silver", "click_events", partition_by=["event_date"])
-    write_table(lake, s.quarantine, "silver", "click_quarantine")
+    write_silver(lake, landed)
     write_table(lake, daily_kpis(read_table(lake, "silver", "click_events")), "gold", "daily_kpis",
                 partition_by=["event_date"])
 
@@ -64,11 +65,14 @@ def gold_table(lake: Lake) -> DataFrame:
 def backfill_gold(lake: Lake, start: str, end: str) -> None:
     """Recompute gold daily KPIs for ``start`` to ``end`` (inclusive) from silver; replace only those dates.
 
-    The silver read is pruned to the range's partitions.
+    The silver read is pruned to the range's partitions.  A date without
+    silver events loses its gold row.
     """
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    days = [first + timedelta(n) for n in range((last - first).days + 1)]
     events = read_table(lake, "silver", "click_events").filter(
-        F.col("event_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
-    replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date")
+        F.col("event_date").between(F.lit(first), F.lit(last)))
+    replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date", days)
 
 
 def _dates(df: DataFrame, col: str) -> list[date]:
@@ -82,7 +86,7 @@ def daily_run(lake: Lake, messages: DataFrame, day: str, group: str = BRONZE_GRO
     The bronze partition of the day is replaced; quarantine rows not yet
     stored at their topic position are appended (stored rows are read only
     for the day's enqueue times, which Parquet statistics skip to); valid
-    events whose event_id is not yet in silver for their event date are appended;
+    events whose event_id is not yet in silver, on whatever date, are appended;
     gold is recomputed for every event date the day's valid messages touch;
     the group's new positions are appended to ``bronze.consumer_offsets``.
     Rerunning a day rewrites the same partitions and appends no event twice.
@@ -91,7 +95,7 @@ def daily_run(lake: Lake, messages: DataFrame, day: str, group: str = BRONZE_GRO
     arrived = to_bronze(messages).filter(F.col("enqueue_date") == the_day).select(*BRONZE_COLUMNS)
     replace_dates(lake, arrived, "bronze", "click_events", "enqueue_date")
     landed = read_table(lake, "bronze", "click_events").filter(F.col("enqueue_date") == the_day)
-    s = build_silver(landed)
+    s = split_deliveries(checked_clicks(landed).checkpoint())
     position = ["topic_partition", "topic_offset"]
     stored_bad = read_table(lake, "silver", "click_quarantine").filter(F.to_date("enqueued_at") == the_day)
     bad = s.quarantine.join(stored_bad.select(*position), position, "left_anti").checkpoint()
@@ -99,11 +103,11 @@ def daily_run(lake: Lake, messages: DataFrame, day: str, group: str = BRONZE_GRO
     firsts = s.events.select(*PARSED_COLUMNS).checkpoint()
     touched = _dates(firsts, "event_date")
     if touched:
-        stored = read_table(lake, "silver", "click_events").filter(F.col("event_date").isin(touched))
-        new = firsts.join(stored.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+        stored = read_table(lake, "silver", "click_events").select("event_id")
+        new = firsts.join(stored, "event_id", "left_anti").checkpoint()
         write_table(lake, new, "silver", "click_events", mode="append", partition_by=["event_date"])
         events = read_table(lake, "silver", "click_events").filter(F.col("event_date").isin(touched))
-        replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date")
+        replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date", touched)
     commits = new_commits(landed, group, F.current_timestamp())
     write_table(lake, commits, "bronze", "consumer_offsets", mode="append")
 
@@ -114,9 +118,8 @@ def erase_users(lake: Lake, erased: DataFrame,
 
     Returns the report and, per table, the dates whose partitions were rewritten.
 
-    Only partitions that hold an erased user's rows are rewritten: they are
-    filtered into a staging folder, then swapped in by dynamic partition
-    overwrite.  The report (one row per erased user, one count column per
+    Only partitions that hold an erased user's rows are rewritten; one that
+    holds no others ends up empty.  The report (one row per erased user, one count column per
     table) is written before anything is removed.
     """
     ids = erased.select("user_id").distinct()
@@ -134,9 +137,7 @@ def erase_users(lake: Lake, erased: DataFrame,
             continue
         kept = (read_table(lake, layer, name).filter(F.col(date_col).isin(dates))
                 .join(ids, "user_id", "left_anti"))
-        staging = f"{name}_erasure_{uuid.uuid4().hex[:8]}"
-        write_table(lake, kept, layer, staging, partition_by=[date_col])
-        replace_dates(lake, read_table(lake, layer, staging), layer, name, date_col)
+        replace_dates(lake, kept.checkpoint(), layer, name, date_col, dates)
     return read_table(lake, "gold", "erasure_report"), hits
 
 
@@ -196,6 +197,6 @@ def gdpr_erasure_job(spark: SparkSession, source_dir: str) -> DataFrame:
     report, hits = erase_users(lake, erased, [events_table, ("silver", "sales", "order_date")])
     if hits[events_table]:
         events = read_table(lake, "silver", "click_events").filter(F.col("event_date").isin(hits[events_table]))
-        replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date")
+        replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date", hits[events_table])
     return report.select("user_id", F.col("click_events_removed").cast("bigint").alias("events_removed"),
                          F.col("sales_removed").cast("bigint").alias("lines_removed"))

@@ -64,9 +64,8 @@ def parse_refund_lines(lines: DataFrame) -> DataFrame:
     staged = (lines.select(F.col("file_name").alias("source_file"), F.col("line_no").cast("int"),
                            text.alias("_line"), is_csv.alias("_csv"))
               .filter((F.trim("_line") != "") & ~(F.col("_csv") & (F.col("_line") == CSV_HEADER))))
-    staged = (staged.withColumn("_c", F.when(F.col("_csv"), _csv_fields(F.col("_line"))))
-              .withColumn("_v", F.when(~F.col("_csv"), J.parse_variant(F.col("_line"))))
-              .withColumn("_v", F.when(J.is_object(F.col("_v")), F.col("_v"))))
+    staged = J.with_json_object(staged.withColumn("_c", F.when(F.col("_csv"), _csv_fields(F.col("_line")))),
+                                F.when(~F.col("_csv"), F.col("_line")), "_v")
     c, v = F.col("_c"), F.col("_v")
     j_id, j_id_bad = _json_text(v, "$.refund_id", J.STRING_KIND)
     j_order, j_order_bad = _json_text(v, "$.order_id", J.INTEGER_KIND)

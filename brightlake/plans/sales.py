@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brightlake.functions.money import NET_TYPE, TOTAL_TYPE, line_net
 from brightlake.functions.text import clean_category
 from brightlake.lake import Lake, read_table, run_lake, write_table
+from brightlake.operators.enrich import enrich
 from brightlake.operators.ranking import with_rank
 from brightlake.plans.orders import ORDER_LATEST_SQL, order_latest
 from brightlake.plans.silver import SILVER_EVENTS_SQL
@@ -43,10 +44,9 @@ def build_sales_facts(latest: DataFrame, shoppers: DataFrame, products: DataFram
              .select("order_id", F.col("l.line_no").alias("line_no"), "order_date", "user_id", "ship_country",
                      F.col("l.product_id").alias("product_id"), F.col("l.quantity").alias("quantity"),
                      F.col("l.unit_price").alias("unit_price"), F.col("l.discount_pct").alias("discount_pct")))
-    seg = shoppers.select("user_id", "segment")
     reg = countries.select(F.col("country_code").alias("ship_country"), "region")
     prod = products.select("product_id", "title", clean_category(F.col("category")).alias("category"))
-    return (lines.join(seg, "user_id", "left").join(reg, "ship_country", "left").join(prod, "product_id", "left")
+    return (enrich(lines, shoppers, "user_id", ["segment"], spread_by="order_id").join(reg, "ship_country", "left").join(prod, "product_id", "left")
             .withColumn("net", line_net(F.col("quantity"), F.col("unit_price"), F.col("discount_pct")))
             .select(*SALES_COLUMNS))
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from brightlake.lake import Lake, read_table, run_lake, write_table
 from brightlake.operators.dedup import rank_deliveries
 from brightlake.operators.parse import PARSED_COLUMNS, parse_clicks
 from brightlake.operators.validate import click_rules, with_reasons
@@ -27,30 +29,51 @@ class SilverClicks:
     valid: DataFrame
 
 
+def checked_clicks(bronze: DataFrame) -> DataFrame:
+    """Every bronze message parsed, with ``valid`` and the ``reasons`` why not."""
+    return with_reasons(parse_clicks(bronze), click_rules())
+
+
 def build_silver(bronze: DataFrame) -> SilverClicks:
-    """Parse every bronze message, split valid from quarantined, drop redeliveries.
+    """Parse every bronze message, split valid from quarantined, drop redeliveries."""
+    return split_deliveries(checked_clicks(bronze))
 
-    Law: bronze rows = silver rows + quarantine rows + dropped redeliveries.
-    """
-    ranked = rank_deliveries(with_reasons(parse_clicks(bronze), click_rules()))
+
+def split_deliveries(checked: DataFrame) -> SilverClicks:
+    """Checked messages as first deliveries of valid events, quarantined messages and all valid deliveries."""
+    ranked = rank_deliveries(checked)
     events = ranked.filter(F.col("valid") & (F.col("delivery_rank") == 1)).select(*PARSED_COLUMNS)
     quarantine = ranked.filter(~F.col("valid")).select(*VALIDATED_COLUMNS)
     return SilverClicks(events=events, quarantine=quarantine,
                         valid=ranked.filter(F.col("valid")).select(*PARSED_COLUMNS))
 
 
-def bronze_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed topic as bronze rows, spread over every core when it has fewer splits.
+def write_silver(lake: Lake, bronze: DataFrame) -> None:
+    """Write ``silver.click_events`` (by event_date) and ``silver.click_quarantine`` from all of ``bronze``.
 
-    Parsing bodies is the CPU-heavy step; a small input read as a couple of
-    Parquet row groups would otherwise parse on a couple of cores.  Large
-    inputs already have more splits than cores and are left as they are.
+    Bodies are parsed once; both tables come from the stored outcome.  Every
+    message must end up as an event, in quarantine or as a redelivery of an
+    event: a RuntimeError tells if the counts differ.  A rerun writes the same
+    tables.
     """
-    messages = read_messages(spark, source_dir)
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        messages = messages.repartition(cores)
-    return to_bronze(messages)
+    checked = checked_clicks(bronze).persist(StorageLevel.DISK_ONLY)
+    try:
+        silver = split_deliveries(checked)
+        write_table(lake, silver.quarantine, "silver", "click_quarantine")
+        write_table(lake, silver.events.repartitionByRange("event_date", "event_id"), "silver", "click_events",
+                    partition_by=["event_date"])
+        dropped = checked.filter("valid").agg(F.count(F.lit(1)) - F.count_distinct("event_id")).first()[0]
+    finally:
+        checked.unpersist()
+    landed = bronze.count()
+    events, bad = (read_table(lake, "silver", t).count() for t in ("click_events", "click_quarantine"))
+    if landed != events + bad + dropped:
+        raise RuntimeError(f"{landed} bronze messages became {events} events, {bad} quarantined and {dropped} redeliveries")
+
+
+def bronze_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed topic as bronze rows."""
+    return to_bronze(read_messages(spark, source_dir))
 
 
 def silver_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +86,12 @@ def click_parse_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def click_validate_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_reasons(parse_clicks(bronze_clicks(spark, source_dir)), click_rules()).select(*VALIDATED_COLUMNS)
+    """Store every checked message, the invalid ones in a quarantine table as well."""
+    lake = run_lake(spark, "validate")
+    write_table(lake, checked_clicks(bronze_clicks(spark, source_dir)), "silver", "click_checked")
+    checked = read_table(lake, "silver", "click_checked").select(*VALIDATED_COLUMNS)
+    write_table(lake, checked.filter("NOT valid"), "silver", "click_quarantine")
+    return checked
 
 
 def click_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,13 +99,10 @@ def click_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_click_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver_events(spark, source_dir)
-
-
-def dropped_redeliveries(silver: SilverClicks) -> DataFrame:
-    """Count of valid deliveries that dedup removed."""
-    return silver.valid.agg(
-        (F.count(F.lit(1)) - F.count_distinct("event_id")).alias("dropped_redeliveries"))
+    """Write the silver tables of the landed topic and read the events back."""
+    lake = run_lake(spark, "silver")
+    write_silver(lake, bronze_clicks(spark, source_dir))
+    return read_table(lake, "silver", "click_events").select(*PARSED_COLUMNS)
 
 
 # The typed clickstream stated in SQL over the landed topic: one row per message, fields of the wrong JSON kind null.

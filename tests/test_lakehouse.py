@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from brightlake.lake import read_table, write_table
-from brightlake.plans.lakehouse import erase_users, fresh_lake, inventory
+from brightlake.plans.lakehouse import backfill_gold, erase_users, fresh_lake, gold_table, inventory
+from brightlake.plans.traffic import daily_kpis
 
 D1, D2, D3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
 
@@ -33,3 +34,28 @@ def test_inventory_counts_rows_and_nulls(spark):
         ("bronze", "t", "a"): ("dev/bronze/t", 3, 1), ("bronze", "t", "b"): ("dev/bronze/t", 3, 2),
         ("gold", "u", "a"): ("dev/gold/u", 1, 0), ("gold", "u", "b"): ("dev/gold/u", 1, 1),
     }
+
+
+def test_erasure_empties_dates_that_hold_only_erased_users(spark):
+    for rows, left in ([(2, 20, D1), (1, 10, D2)], [10]), ([(2, 20, D1), (2, 21, D1)], []):
+        lake = fresh_lake(spark, "dev")
+        write_table(lake, spark.createDataFrame(rows, "user_id BIGINT, event_id BIGINT, event_date DATE"),
+                    "silver", "click_events", partition_by=["event_date"])
+        erase_users(lake, spark.createDataFrame([(2,)], "user_id BIGINT"), [("silver", "click_events", "event_date")])
+        assert [r.event_id for r in read_table(lake, "silver", "click_events").collect()] == left
+        stored = spark.read.schema("event_id BIGINT").option("recursiveFileLookup", "true")
+        assert [r.event_id for r in stored.parquet(lake.path("silver", "click_events")).collect()] == left
+
+
+def test_backfill_removes_gold_rows_without_events(spark):
+    lake = fresh_lake(spark, "dev")
+    events = spark.createDataFrame(
+        [(1, "d", 1, "login", None, D1)],
+        "event_id BIGINT, anonymous_id STRING, user_id BIGINT, event_type STRING, value DECIMAL(18,2), event_date DATE")
+    write_table(lake, events, "silver", "click_events", partition_by=["event_date"])
+    stale = daily_kpis(events.unionByName(events.withColumn("event_date", F.lit(D2)))
+                       .unionByName(events.withColumn("event_date", F.lit(D3))))
+    write_table(lake, stale, "gold", "daily_kpis", partition_by=["event_date"])
+    for _ in range(2):
+        backfill_gold(lake, "2026-03-01", "2026-03-02")
+        assert sorted(r.event_date for r in gold_table(lake).collect()) == [D1, D3]
