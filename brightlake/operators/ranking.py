@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
-
 
 def _range_of(key: Column, bounds: list[float]) -> Column:
     """Index of the value range of ``key``: the number of bounds strictly below it."""
@@ -23,14 +21,15 @@ def _range_of(key: Column, bounds: list[float]) -> Column:
     return F.size(F.filter(arr, lambda b: b < key.cast("double")))
 
 
-def rank_values(df: DataFrame, value: str, descending: bool = False, ranges: int = RANGES) -> DataFrame:
+def rank_values(df: DataFrame, value: str, descending: bool = False, ranges: int | None = None) -> DataFrame:
     """Rank table of ``value``: one row per distinct non-null value with ``_rank`` and ``_n_total``.
 
     ``_rank`` is 1 + the number of rows with a strictly lower value (higher,
     when ``descending``), the rank that ties share; ``_n_total`` is the number
-    of rows with a non-null value.  Only ``ranges - 1`` cut points reach the
-    driver.
+    of rows with a non-null value.  ``ranges`` defaults to the session's number
+    of shuffle partitions; only ``ranges - 1`` cut points reach the driver.
     """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(value).isNotNull())
               .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_key", -F.col("_v") if descending else F.col("_v")))

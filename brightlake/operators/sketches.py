@@ -64,8 +64,8 @@ def heavy_hitters(df: DataFrame, item: str, share: float, k: int = 1000) -> Data
     finds every item at or above ``share`` and none below
     ``share - 2 / (k + 1)``.
     """
-    summaries = misra_gries(df, item, k)
-    # the one-row total is attached by an equi-join on a constant key
+    # stored, so that the items and their total come from one pass over df
+    summaries = misra_gries(df, item, k).checkpoint()
     total = summaries.agg(F.sum("_task_rows").alias("_v")).withColumn("_one", F.lit(1))
     counts = (summaries.filter(F.col(item).isNotNull()).groupBy(item).agg(F.sum("count").alias("approx_count"))
               .withColumn("_one", F.lit(1)))

@@ -17,7 +17,7 @@ from brightlake.operators.parse import parse_clicks
 from brightlake.operators.validate import click_rules, with_reasons
 from brightlake.plans.orders import order_latest
 from brightlake.plans.refunds import refund_clean
-from brightlake.plans.silver import CLICK_CHECKED_SQL, bronze_clicks, build_silver, silver_events, write_silver
+from brightlake.plans.silver import CLICK_CHECKED_SQL, bronze_clicks, checked_clicks, silver_events, write_silver
 from brightlake.session import read_source
 
 
@@ -127,7 +127,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> Da
     both = src.join(tgt, key, "full").fillna(0, ["_s", "_t"])
     kept = silver.select("event_id", F.col("topic_partition").alias("_sp"), F.col("topic_offset").alias("_so"))
     missing = both.filter(F.col("_s") > F.col("_t")).select(*key)
-    valid = build_silver(bronze.join(missing, key, "left_semi")).valid
+    valid = checked_clicks(bronze.join(missing, key, "left_semi")).checkpoint().filter("valid")
     redelivered = (valid.select(*key, "event_id").dropDuplicates(key)
                    .join(kept, "event_id")
                    .filter((F.col("_sp") != F.col("topic_partition")) | (F.col("_so") != F.col("topic_offset")))

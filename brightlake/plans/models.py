@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brightlake.operators.ranking import rank_values
 from brightlake.plans.sales import per_order, sales_facts
 from brightlake.plans.silver import silver_events
 from brightlake.plans.visits import sessionize
@@ -188,25 +189,22 @@ def interactions(events: DataFrame, facts: DataFrame) -> DataFrame:
 def recommend(strengths: DataFrame, products: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` active products per user from implicit-feedback ALS over ``strengths``.
 
-    User and product ids are used as ALS's integer ids directly; ALS rejects
-    ids outside the 32-bit range rather than mixing them up.  Candidates are
-    the user's best 3k items, kept only when the product is active.
+    Only active products are learned from, so every candidate can be shown and
+    each user gets ``k`` of them where there are as many.  ALS takes 32-bit
+    ids: users and products are numbered densely for it, whatever their ids.
     """
+    active = products.filter(F.col("is_active")).select("product_id").distinct()
+    strengths = strengths.join(active, "product_id", "left_semi").checkpoint()
+    users, items = (rank_values(strengths.select(c).distinct(), c).select(c, F.col("_rank").cast("int").alias(n)).checkpoint()
+                    for c, n in (("user_id", "_u"), ("product_id", "_i")))
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=12,
               regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop", nonnegative=True)
-    data = strengths.select(F.col("user_id").cast("int").alias("_u"), F.col("product_id").cast("int").alias("_i"),
-                            "strength")
-    model = als.fit(data)
-    active = products.filter(F.col("is_active")).select(F.col("product_id").cast("int").alias("_i"))
-    users = data.select("_u").distinct()
-    recs = model.recommendForUserSubset(users, k * 3)
-    flat = recs.select("_u", F.posexplode("recommendations").alias("_pos", "_r")).select(
-        "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"), "_pos")
-    kept = flat.join(active, "_i", "left_semi")
-    w = Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i"))
-    return (kept.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(F.col("_u").cast("bigint").alias("user_id"), F.col("rank").cast("int"),
-                    F.col("_i").cast("bigint").alias("product_id"), F.col("score").cast("double")))
+    model = als.fit(strengths.join(users, "user_id").join(items, "product_id").select("_u", "_i", "strength"))
+    flat = model.recommendForAllUsers(k).select("_u", F.explode("recommendations").alias("_r")).select(
+        "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id"))
+    return (flat.join(users, "_u").join(items, "_i")
+            .select("user_id", F.row_number().over(w).alias("rank"), "product_id", F.col("score").cast("double")))
 
 
 def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -223,7 +223,7 @@ def basket_affinity(facts: DataFrame, min_together: int = MIN_TOGETHER) -> DataF
 
     A pair can only reach the threshold when both products do, so products in
     fewer orders are dropped before pairing.  Pairs are formed inside each
-    order's own product array (a higher-order function, no self-join) and
+    order's own product array, one product at a time (no self-join), and
     counted with a map-side combined aggregation.
     """
     items = facts.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
@@ -232,10 +232,9 @@ def basket_affinity(facts: DataFrame, min_together: int = MIN_TOGETHER) -> DataF
     frequent = product_orders.filter(F.col("orders") >= min_together).select("product_id")
     baskets = (items.join(frequent, "product_id", "left_semi")
                .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("_items")))
-    pairs = baskets.select(F.explode(F.flatten(F.transform(
-        "_items", lambda a: F.transform(F.filter("_items", lambda b: b > a),
-                                        lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))).alias("_p"))
-    together = (pairs.groupBy(F.col("_p.product_a").alias("product_a"), F.col("_p.product_b").alias("product_b"))
+    pairs = (baskets.select("_items", F.explode("_items").alias("product_a"))
+             .select("product_a", F.explode(F.filter("_items", lambda b: b > F.col("product_a"))).alias("product_b")))
+    together = (pairs.groupBy("product_a", "product_b")
                 .agg(F.count(F.lit(1)).alias("together"))
                 .filter(F.col("together") >= min_together))
     oa = product_orders.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a"))

@@ -52,3 +52,14 @@ def test_recommendations_are_distinct_active_products(spark, sf01):
         assert sorted(r.rank for r in rs) == list(range(1, len(rs) + 1))
         assert len({r.product_id for r in rs}) == len(rs)
         assert all(r.product_id in active for r in rs)
+
+
+def test_users_of_mostly_inactive_products_get_full_lists(spark):
+    """Made-up tastes: user 1 likes 40 products that are gone; ids are larger than 32 bits."""
+    big = 1 << 40
+    likes = [(big + 1, big + p, 9) for p in range(40)] + [(big + u, big + p, 1 + (u + p) % 3) for u in range(1, 9) for p in range(40, 60)]
+    strengths = spark.createDataFrame(likes, "user_id BIGINT, product_id BIGINT, strength INT")
+    products = spark.createDataFrame([(big + p, p >= 40) for p in range(60)], "product_id BIGINT, is_active BOOLEAN")
+    rows = models.recommend(strengths, products).collect()
+    assert sorted((r.user_id - big, r["rank"]) for r in rows) == [(u, k) for u in range(1, 9) for k in range(1, 11)]
+    assert all(40 <= r.product_id - big < 60 for r in rows)
