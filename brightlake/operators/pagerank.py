@@ -12,24 +12,27 @@ by nodes without out-edges.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brightlake.session import shared_root
 
 DAMPING = 0.85
-MAX_ROUNDS = 500
 CHECKPOINT_EVERY = 5
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float | None = None,
-             max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING,
+             tol: float | None = None) -> DataFrame:
     """Scores summing to 1 for ``nodes`` (column ``node``) over ``edges`` (``src``, ``dst``, ``weight``).
 
     Stops when the L1 change of a round falls below ``tol``; the L1 error of
     the result is then below ``tol * damping / (1 - damping)``.  The default
     ``1e-4 / n`` keeps that under a hundredth of the smallest possible score
     ``(1 - damping) / n``, so every score is within 1% of the fixed point.
+    Each round shrinks the change, at first 2 at most, by ``damping``, which
+    bounds the number of rounds.
     """
     shared_root(nodes.sparkSession)
     n = nodes.count()
@@ -43,7 +46,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
     dangling = _dangling(ranks, has_out)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in range(1, math.ceil(math.log(tol / 2, damping)) + 2):
         received = (share.join(ranks.withColumnRenamed("node", "src"), "src")
                     .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("_p")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -57,8 +60,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         ranks.unpersist()
         ranks, dangling = new, stats.dangling or 0.0
         if stats.change < tol:
-            return ranks
-    raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+            break
+    return ranks
 
 
 def _dangling(ranks: DataFrame, has_out: DataFrame) -> float:

@@ -19,6 +19,7 @@ from brightlake.sources.topic import (
     BRONZE_COLUMNS,
     TOPIC,
     ingest_topic,
+    latest_commits,
     new_commits,
     publish,
     read_messages,
@@ -88,20 +89,23 @@ def resume_ingest(lake: Lake, messages: DataFrame, offsets_table: str = "consume
                   group: str = BRONZE_GROUP, name: str = "click_messages") -> DataFrame:
     """Land the messages the group has not read yet and commit its new positions.
 
-    Returns the rows this run appended to bronze.  The commits are appended to
-    the offsets table only after the bronze write succeeded, so a failed run
-    is simply repeated; a second run finds nothing unread.
+    Returns the rows this run added to bronze.  The commits are appended to
+    the offsets table only after the bronze write succeeded, and a run is named
+    for the offsets it starts from.  A run that died in between is thus simply
+    repeated: it replaces its own rows.  A second run finds nothing unread.
     """
     spark = lake.spark
     offsets = read_table(lake, "bronze", offsets_table)
-    run_id = uuid.uuid4().hex
+    # one row for each partition of the topic
+    starts = sorted(tuple(r) for r in latest_commits(offsets, group=group).select("partition", "committed_offset").collect())
+    run = f"from-{uuid.uuid5(uuid.NAMESPACE_OID, repr(starts)).hex}"
     landed = to_bronze(unread_messages(messages.filter(F.col("topic") == TOPIC), offsets, group))
-    batch = landed.withColumn("_ingest_run", F.lit(run_id))
-    write_table(lake, batch, "bronze", name, mode="append", partition_by=["enqueue_date"])
-    appended = read_table(lake, "bronze", name).filter(F.col("_ingest_run") == run_id)
-    commits = new_commits(appended, group, F.current_timestamp())
+    write_table(lake, landed.withColumn("ingest_run", F.lit(run)), "bronze", name, mode="overwrite_partitions",
+                partition_by=["ingest_run", "enqueue_date"])
+    added = read_table(lake, "bronze", name).filter(F.col("ingest_run") == run)
+    commits = new_commits(added, group, F.current_timestamp())
     write_table(lake, commits, "bronze", offsets_table, mode="append")
-    return appended.select(*BRONZE_COLUMNS)
+    return added.select(*BRONZE_COLUMNS)
 
 
 def bronze_ingest_resume_job(spark: SparkSession, source_dir: str) -> DataFrame:

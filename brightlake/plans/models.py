@@ -36,15 +36,19 @@ def _browsing_mix(events: DataFrame, key: str = "user_id") -> DataFrame:
                                           for t in BROWSE_TYPES])
 
 
-def shopper_features(shoppers: DataFrame, facts: DataFrame, events: DataFrame, as_of: str) -> DataFrame:
-    """Per shopper as of ``as_of``: recency, frequency, spend, events and browsing mix (zeros when absent)."""
+def shopper_features(shoppers: DataFrame, facts: DataFrame, events: DataFrame, as_of: str,
+                     days: int | None = None) -> DataFrame:
+    """Per shopper as of ``as_of``: recency, frequency, spend, events and browsing mix (zeros when absent).
+
+    With ``days``, only that many days before ``as_of`` count.
+    """
     day = F.to_date(F.lit(as_of))
-    orders = per_order(facts.filter(F.col("user_id").isNotNull() & (F.col("order_date") < day)),
-                       "user_id", "order_date")
+    within = lambda c: (F.col(c) < day) & (F.lit(days is None) | (F.col(c) >= F.date_sub(day, days or 0)))
+    orders = per_order(facts.filter(F.col("user_id").isNotNull() & within("order_date")), "user_id", "order_date")
     rfm = orders.groupBy("user_id").agg(
         F.datediff(day, F.max("order_date")).alias("recency_days"), F.count(F.lit(1)).alias("frequency"),
         F.sum("net").cast("double").alias("monetary"))
-    mix = _browsing_mix(events.filter(F.col("event_date") < day))
+    mix = _browsing_mix(events.filter(within("event_date")))
     feats = shoppers.select("user_id").join(rfm, "user_id", "left").join(mix, "user_id", "left")
     return feats.select(
         "user_id",
@@ -75,17 +79,19 @@ def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                               AS_OF))
 
 
-CHURN_DAYS = 30
+#: Days of history that describe a shopper, and days ahead that the churn risk covers.
+CHURN_DAYS = 15
 TRAIN_CUTOFF = "2026-03-16"
 
 
-def churn_training_set(shoppers: DataFrame, facts: DataFrame, events: DataFrame, cutoff: str) -> DataFrame:
-    """Features as of ``cutoff`` and label 1 when the shopper places no order in the following days of data."""
+def churn_training_set(shoppers: DataFrame, facts: DataFrame, events: DataFrame, cutoff: str,
+                       days: int = CHURN_DAYS) -> DataFrame:
+    """Features of the ``days`` before ``cutoff``; label 1 when the shopper places no order in the ``days`` from it on."""
     day = F.to_date(F.lit(cutoff))
     later = (facts.filter(F.col("user_id").isNotNull() & (F.col("order_date") >= day)
-                          & (F.col("order_date") < F.date_add(day, CHURN_DAYS)))
+                          & (F.col("order_date") < F.date_add(day, days)))
              .select("user_id").distinct().withColumn("_ordered", F.lit(True)))
-    feats = shopper_features(shoppers, facts, events, cutoff)
+    feats = shopper_features(shoppers, facts, events, cutoff, days)
     return (feats.join(later, "user_id", "left")
             .withColumn("label", F.when(F.col("_ordered"), 0.0).otherwise(1.0)).drop("_ordered"))
 
@@ -99,15 +105,17 @@ def _classifier(features: list[str]) -> Pipeline:
 
 
 def churn_risk(shoppers: DataFrame, facts: DataFrame, events: DataFrame, as_of: str = AS_OF,
-               cutoff: str = TRAIN_CUTOFF) -> DataFrame:
-    """Probability that each shopper places no order in the next 30 days, scored on features as of ``as_of``.
+               cutoff: str = TRAIN_CUTOFF, days: int = CHURN_DAYS) -> DataFrame:
+    """Probability that each shopper places no order in the ``horizon_days`` from ``as_of`` on.
 
-    The model learns from the history before ``cutoff`` and what happened after it.
+    The model learns from the ``days`` before ``cutoff`` and what happened in as
+    many days after it, and scores the same length of history before ``as_of``.
     """
-    model = _classifier(SEGMENT_FEATURES).fit(churn_training_set(shoppers, facts, events, cutoff))
-    current = shopper_features(shoppers, facts, events, as_of)
+    model = _classifier(SEGMENT_FEATURES).fit(churn_training_set(shoppers, facts, events, cutoff, days))
+    current = shopper_features(shoppers, facts, events, as_of, days)
     return model.transform(current).select(
-        "user_id", vector_to_array("_p")[1].alias("churn_risk"), "recency_days", "frequency", "monetary")
+        "user_id", vector_to_array("_p")[1].alias("churn_risk"), F.lit(days).alias("horizon_days"),
+        "recency_days", "frequency", "monetary")
 
 
 def churn_risk_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,19 +126,18 @@ def churn_risk_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 SESSION_FEATURES = ["events", "product_views", "cart_adds", "cart_removes", "checkouts", "searches",
                     "duration_seconds", "logged_in", "tagged_entry", "app_device"]
 HOLDOUT_FROM = "2026-03-24"
+#: Age at which a visit is scored.
+OPEN_SECONDS = 120
 
 
-def open_session_features(events: DataFrame) -> DataFrame:
-    """Per visit: what is known before it buys (the whole visit when it never buys), and whether it bought.
+def open_session_features(events: DataFrame, open_seconds: int = OPEN_SECONDS) -> DataFrame:
+    """Per visit: what is known ``open_seconds`` after its start, and whether it buys later.
 
-    Events from the first purchase on are left out of the features, so the
-    model scores a visit as it looks while still open.
+    Every visit is described at the same age, whatever comes of it.  Visits
+    that have bought by then are left out, as there is nothing to foretell.
     """
     s = sessionize(events)
-    first_buy = (s.filter(F.col("event_type") == "purchase").groupBy("anonymous_id", "session_number")
-                 .agg(F.min("ts").alias("_buy_at")))
-    s = s.join(first_buy, ["anonymous_id", "session_number"], "left")
-    open_ = F.col("_buy_at").isNull() | (F.col("ts") < F.col("_buy_at"))
+    open_ = F.unix_micros("ts") - F.unix_micros("session_start") < open_seconds * 1_000_000
 
     def n(t: str):
         return F.count_if(open_ & (F.col("event_type") == t)).cast("double")
@@ -138,6 +145,7 @@ def open_session_features(events: DataFrame) -> DataFrame:
     def seen(c):
         return F.max(F.when(open_, c.cast("double")))
 
+    is_purchase = F.col("event_type") == "purchase"
     agg = s.groupBy("anonymous_id", "session_number").agg(
         F.min("session_start").alias("started_at"), F.count_if(open_).cast("double").alias("events"),
         n("product_view").alias("product_views"), n("add_to_cart").alias("cart_adds"),
@@ -148,8 +156,9 @@ def open_session_features(events: DataFrame) -> DataFrame:
         seen(F.col("user_id").isNotNull()).alias("logged_in"),
         seen(F.col("utm_source").isNotNull()).alias("tagged_entry"),
         seen(F.coalesce(F.col("device_type") == "app", F.lit(False))).alias("app_device"),
-        F.max(F.col("_buy_at").isNotNull().cast("double")).alias("label"))
-    return agg.fillna(0.0, subset=SESSION_FEATURES)
+        F.count_if(open_ & is_purchase).alias("_bought"),
+        F.max(is_purchase.cast("double")).alias("label"))
+    return agg.filter("_bought = 0").drop("_bought").fillna(0.0, subset=SESSION_FEATURES)
 
 
 def purchase_propensity(events: DataFrame, holdout_from: str = HOLDOUT_FROM) -> DataFrame:

@@ -74,32 +74,32 @@ def hourly_traffic_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout_start", "purchase"]
+#: Seconds of a device's day that one task puts in order.
+FUNNEL_SPAN = 300
 
 
 def funnel_daily(events: DataFrame, steps: Sequence[str] = tuple(FUNNEL_STEPS)) -> DataFrame:
     """Devices per UTC day reaching each step strictly after the previous one, that same day.
 
-    Each step is an aggregate (earliest qualifying ts per device and day)
-    joined to the next step's events, so no device's day is ever sorted or
-    held in one task as a whole.
+    A device's day is cut into spans of ``FUNNEL_SPAN`` seconds.  Each span is
+    reduced to where it leads from every step, and the spans of a day are then
+    followed in order.  Thus a busy device is spread over many tasks, and
+    events are read and shuffled once.
     """
     keys = ["anonymous_id", "event_date"]
-    e = events.select(*keys, "event_type", "ts")
-    reached = (e.filter(F.col("event_type") == steps[0]).groupBy(*keys)
-               .agg(F.min("ts").alias("_t")).withColumn("_step", F.lit(1)))
-    all_steps = [reached]
-    for i, step in enumerate(steps[1:], start=2):
-        prev = all_steps[-1].select(*keys, F.col("_t").alias("_prev"))
-        reached = (e.filter(F.col("event_type") == step).join(prev, keys)
-                   .filter(F.col("ts") > F.col("_prev"))
-                   .groupBy(*keys).agg(F.min("ts").alias("_t")).withColumn("_step", F.lit(i)))
-        all_steps.append(reached)
-    union = all_steps[0]
-    for s in all_steps[1:]:
-        union = union.unionByName(s)
+    step = F.array_position(F.lit(list(steps)), F.col("event_type")).cast("int")
+    # at one instant later steps come first, so that no two steps are taken at once
+    seen = F.array_sort(F.collect_set(F.struct("ts", (-step).alias("step"))))
+    spans = (events.filter(F.col("event_type").isin(*steps))
+             .groupBy(*keys, F.floor(F.unix_seconds("ts") / FUNNEL_SPAN).alias("_span")).agg(seen.alias("_seen")))
+    leads_to = F.aggregate("_seen", F.lit(list(range(len(steps) + 1))), lambda at, event: F.transform(
+        at, lambda s: F.when(s + event["step"] == -1, s + 1).otherwise(s)))
+    days = (spans.select(*keys, F.struct("_span", leads_to.alias("to")).alias("_part"))
+            .groupBy(*keys).agg(F.array_sort(F.collect_list("_part")).alias("_parts")))
+    reached = F.aggregate("_parts", F.lit(0), lambda at, part: F.get(part["to"], at))
     names = ["viewed", "carted", "checked_out", "purchased"]
-    return union.groupBy("event_date").agg(
-        *[F.count_if(F.col("_step") == i + 1).cast("bigint").alias(n) for i, n in enumerate(names)])
+    return (days.select("event_date", reached.alias("_step")).filter("_step > 0").groupBy("event_date")
+            .agg(*[F.count_if(F.col("_step") > i).cast("bigint").alias(n) for i, n in enumerate(names)]))
 
 
 def funnel_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:

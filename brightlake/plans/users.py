@@ -94,15 +94,25 @@ def new_vs_returning_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def time_to_first_purchase(events: DataFrame) -> DataFrame:
-    """Per buying user: first seen, first purchase, hours between and events before buying."""
-    e = events.filter(F.col("user_id").isNotNull()).select("user_id", "ts", "event_type")
-    firsts = (e.groupBy("user_id")
-              .agg(F.min("ts").alias("first_seen"),
-                   F.min(F.when(F.col("event_type") == "purchase", F.col("ts"))).alias("first_purchase"))
-              .filter(F.col("first_purchase").isNotNull()))
-    before = (e.join(firsts.select("user_id", "first_purchase"), "user_id")
-              .groupBy("user_id").agg(F.count_if(F.col("ts") < F.col("first_purchase")).alias("events_before")))
-    return (firsts.join(before, "user_id")
+    """Per buying user: first seen, first purchase, hours between and events before buying.
+
+    Events are counted by user and hour first, so a busy user is spread over
+    many tasks and only a row for each hour is put in order.
+    """
+    hour = Window.partitionBy("user_id", "_hour")
+    e = (events.filter(F.col("user_id").isNotNull())
+         .select("user_id", "ts", F.date_trunc("hour", "ts").alias("_hour"),
+                 F.when(F.col("event_type") == "purchase", F.col("ts")).alias("_buy"))
+         .withColumn("_buy", F.min("_buy").over(hour)))
+    hours = e.groupBy("user_id", "_hour").agg(
+        F.min("ts").alias("_seen"), F.min("_buy").alias("_buy"), F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("ts") < F.col("_buy")).alias("_before"))
+    earlier = Window.partitionBy("user_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + F.col("_before")
+    users = hours.withColumn("_before", before).groupBy("user_id").agg(
+        F.min("_seen").alias("first_seen"), F.min("_buy").alias("first_purchase"),
+        F.min_by("_before", "_buy").alias("events_before"))
+    return (users.filter(F.col("first_purchase").isNotNull())
             .select("user_id", "first_seen", "first_purchase",
                     ((F.unix_micros("first_purchase") - F.unix_micros("first_seen")) / 3.6e9).alias("hours"),
                     F.col("events_before").cast("bigint")))

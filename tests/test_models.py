@@ -1,5 +1,7 @@
 """Learned jobs: held-out accuracy, nearest-centroid assignment and well-formed recommendations."""
 
+import datetime as dt
+
 import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -40,6 +42,33 @@ def test_churn_risk_is_a_probability_per_shopper(spark, sf01):
     assert np.mean(never) > np.mean(buyers)
 
 
+def test_churn_risk_foretells_later_orders(spark, sf01):
+    """Learned from the days to the 21st, scored against the orders of the ten days after it."""
+    shoppers, facts = read_source(spark, sf01, "shoppers"), sales_facts(spark, sf01)
+    events = silver_events(spark, sf01)
+    risk = {r.user_id: r.churn_risk
+            for r in models.churn_risk(shoppers, facts, events, "2026-03-21", "2026-03-11", 10).collect()}
+    later = models.churn_training_set(shoppers, facts, events, "2026-03-21", 10).select("user_id", "label").collect()
+    p, label = np.array([risk[r.user_id] for r in later]), np.array([r.label for r in later])
+    loss = lambda q: -np.mean(label * np.log(q) + (1 - label) * np.log(1 - q))
+    assert loss(p) < loss(label.mean())
+
+
+def test_visits_are_described_at_one_age(spark):
+    """Made-up visits: one buys late, one early, one never; all do the same in their first minute."""
+    start = dt.datetime(2026, 3, 1, 10)
+    rows = [(d, start + dt.timedelta(seconds=s), kind, n) for n, (d, s, kind) in enumerate(
+        [(d, s, k) for d in ("late", "early", "never") for s, k in ((0, "page_view"), (60, "add_to_cart"))]
+        + [("late", 500, "checkout_start"), ("late", 600, "purchase"), ("early", 90, "purchase"), ("never", 700, "page_view")])]
+    events = spark.createDataFrame(rows, "anonymous_id STRING, ts TIMESTAMP, event_type STRING, event_id BIGINT").selectExpr(
+        "*", "CAST(NULL AS BIGINT) AS user_id", "CAST(NULL AS STRING) AS utm_source", "'web' AS device_type",
+        "CAST(NULL AS DECIMAL(18,2)) AS value", "CAST(NULL AS STRING) AS utm_campaign", "to_date(ts) AS event_date")
+    visits = {r.anonymous_id: r for r in models.open_session_features(events, 120).collect()}
+    assert {d: r.label for d, r in visits.items()} == {"late": 1.0, "never": 0.0}
+    late, never = ([visits[d][f] for f in models.SESSION_FEATURES] for d in ("late", "never"))
+    assert late == never and visits["late"].events == 2 and visits["late"].checkouts == 0
+
+
 def test_recommendations_are_distinct_active_products(spark, sf01):
     recs = models.product_recommendations_job(spark, sf01)
     active = {r.product_id for r in read_source(spark, sf01, "products").filter("is_active").collect()}
