@@ -22,7 +22,7 @@ def test_stages_on_odd_rows(spark):
     texts = [prose[0], prose[0], prose[0].replace(" ", "  "), prose[0] + " more", prose[1], prose[2] + f" token={secret}", None, "", prose[3]]
     rows = [(i, t, None if i == 4 else "en", None, len(t or ""), "extra") for i, t in enumerate(texts)]
     rows += [rows[4], (None, prose[4], "en", "s", 1, None), (None, prose[5], "en", "s", 1, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, `group` string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, `group` string").withColumn("content", F.lit("own"))
     want = [[None, None, 0, 1, 2, 3, 4, 4, 5, 8], [None, None, 0, 3, 4, 5, 8], [None, None, 0, 4, 5, 8], [None, None, 0, 4, 5, 8]]
     for (_, stage), ids in zip(pipeline.STAGES, want):
         kept = stage(spark, docs, "").checkpoint()
