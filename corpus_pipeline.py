@@ -16,16 +16,20 @@ from brightlake.llm import exact_duplicates, near_duplicates, packing, quality,
 from brightlake.session import read_source, work_dir
 
 
-def _of_rows(docs: DataFrame, contents: DataFrame, content: Column) -> DataFrame:
-    """The rows of ``docs`` whose ``content`` is listed in ``contents``."""
-    listed = contents.select("content").distinct()
-    return docs.withColumn("_content", content).join(listed, F.col("_content") == F.col("content"), "left_semi")
+def _of_rows(docs: DataFrame, contents: DataFrame, content: Column, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``content`` is listed in ``contents``; with ``once``, one row for each."""
+    key = "content"
+    while key in docs.columns:
+        key += "_"
+    listed = contents.select(F.col("content").alias(key)).distinct()
+    rows = docs.withColumn(key, content).join(listed, key, "left_semi")
+    return (rows.dropDuplicates([key]) if once else rows).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = quality.judge_documents(docs).filter("kept")
-    return _of_rows(docs, judged, quality.row_content("doc_id", "text", "lang", "source")).select(*docs.columns)
+    return _of_rows(docs, judged, quality.row_content("doc_id", "text", "lang", "source"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,16 +37,14 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     content = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text_sha256")
     kept = exact_duplicates.find_exact_duplicates(docs).filter("kept").select(content.alias("content"))
     digest = F.sha2(exact_duplicates.with_single_spaces(F.col("text")), 256)
-    rows = _of_rows(docs, kept, F.xxhash64("doc_id", F.col("doc_id").isNull(), digest))
-    return rows.dropDuplicates(["_content"]).select(*docs.columns)
+    return _of_rows(docs, kept, F.xxhash64("doc_id", F.col("doc_id").isNull(), digest), once=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of texts that share 80 percent of their five-word shingles."""
     kept = (near_duplicates.find_near_duplicates(docs).filter("kept")
             .groupBy("group").agg(F.min("content").alias("content")))
-    rows = _of_rows(docs, kept, near_duplicates.text_content("doc_id", "text"))
-    return rows.dropDuplicates(["_content"]).select(*docs.columns)
+    return _of_rows(docs, kept, near_duplicates.text_content("doc_id", "text"), once=True)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
