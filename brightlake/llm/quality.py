@@ -22,8 +22,9 @@ WINDOW = 8
 #: Base rules: fewest words, and the largest percentage of words in repeated windows.
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-#: Documents within this squared distance are ordinary: of normal features, all but a few in a million.
-MAX_DISTANCE = 30.0
+#: Documents within this squared distance are ordinary: the 99.9% quantile of the chi-squared distribution with one
+#: degree of freedom for each of the four features.
+MAX_DISTANCE = 18.47
 #: Smallest standard deviation of each feature, as many sources have no symbols or repetitions at all.
 FLOORS = {"length": 0.06, "symbols": 0.08, "lines": 0.2, "repeats": 0.15}
 #: Groups with fewer documents are estimated together with the others of their language.

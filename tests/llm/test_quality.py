@@ -48,9 +48,9 @@ def test_empty_table(spark):
 
 
 def test_labelled_documents(spark, data_root):
-    """Clean documents stay, and most of the bad ones that pass the base rules go."""
+    """Clean documents stay, and nearly all of the bad ones that pass the base rules go."""
     folder = f"{data_root}/sf0.1"
     judged = (judge_documents_job(spark, folder).filter("not base_failed")
               .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"))
     kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
-    assert kept[1] > 0.999 and kept[0] < 0.5
+    assert kept[1] > 0.999 and kept[0] < 0.15, kept
