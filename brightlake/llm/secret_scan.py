@@ -31,6 +31,30 @@ RUN = r"[A-Za-z0-9+/_=-]{16,}"
 MIN_RATIO, MIN_RATIO_PER_CHARACTER = 12.0, 0.35
 #: Documents whose words train the model of identifiers.
 SAMPLE_DOCUMENTS = 2000
+#: Words of program names and paths, which texts of other languages lack; they train the model of identifiers too.
+CODE_WORDS = """
+abstract access account action adapter address apache application archive array assert async attribute author backup
+balance base bean binary block board boolean branch browser buffer build button cache callback cancel catalog category
+change channel character check child class clean client cluster code collection column command comment common compile
+component config connection constant container content context control convert copy count create current custom data
+database date debug default delete dependency description design detail device dialog directory dispatch display document
+domain download driver dynamic edit element email empty enable engine entity error event example exception execute export
+extension factory feature field file filter find format frame function gateway generate global graph group handler hash
+header height helper history image implementation import index information initialize input instance interface internal
+invalid iterator java keyboard kernel language layout length level library license limit link list listener load local
+location logger machine manager mapping master member memory menu message method model module monitor mouse network node
+notification number object operation option order output package page parameter parent parser password path pattern
+payment people performance permission picture pixel platform player plugin pointer policy pool position prefix previous
+print private process product profile project property protocol provider proxy public query queue random range reader
+record reference register release remote remove render report repository request resource response result return root
+schedule schema screen script search section security select sequence server service session setting shared signature
+simple singleton size source spark spring standard start state static status storage stream string structure style
+submit success support switch symbol synchronize system table target task template test text theme thread thumb time
+token transaction transform translation type unique update upload user utility validate value variable vector version
+view virtual visible warning widget width window worker wrapper write xml zone
+""".split()
+#: Copies of each, as the words of the documents are many more.
+CODE_COPIES = 30
 MASK = "[secret]"
 
 
@@ -68,9 +92,9 @@ def train(samples: DataFrame, text: str = "text", is_random: str = "is_random")
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Training strings: identifiers joined from the words of a sample of documents, and digests of these words.
+    """Training strings: identifiers joined from words, and digests of words.
 
-    The sample holds at most ``documents`` different texts.
+    The words are those of a sample of at most ``documents`` different texts; identifiers are joined from ``CODE_WORDS`` too.
     """
     words = sample_texts(docs, documents, text).select(F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0)))).alias("word"))
     words = words.distinct()
@@ -79,8 +103,13 @@ def labelled_strings(docs: DataFrame, text: str = "text", documents: int = SAMPL
     ordinary = F.array("word", F.concat("word", F.lit("_"), F.lower("word")), F.concat("word", F.lit("-"), number),
                        F.concat(F.lower("word"), F.initcap("word"), F.lit("/"), F.upper("word")))
     random = F.array(F.base64(digest), F.lower(F.hex(digest)), F.translate(F.base64(F.unhex(F.sha1("word"))), "+/=", "-_"))
+    # each word meets another from far down the list
+    pairs = [(w, CODE_WORDS[(i * 7 + 3) % len(CODE_WORDS)]) for i, w in enumerate(CODE_WORDS)]
+    names = [n for a, b in pairs for n in (a + b.title(), a.title() + b.title(), f"{a}_{b}", f"{a}-{b}", f"{a}/{b}", f"{a}_{b}".upper())]
+    code = docs.sparkSession.createDataFrame([(names,)], "names array<string>").select(F.explode("names").alias("text"))
+    code = code.select("text", F.explode(F.sequence(F.lit(1), F.lit(CODE_COPIES)))).select("text", F.lit(False).alias("is_random"))
     return words.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_random")).unionByName(
-        words.select(F.explode(random).alias("text"), F.lit(True).alias("is_random")))
+        words.select(F.explode(random).alias("text"), F.lit(True).alias("is_random"))).unionByName(code)
 
 
 def _spans(found: Column, between: Column, order: int, kind: str) -> Column:
@@ -121,7 +150,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     long_enough = F.transform("_values", lambda v: F.length(v) >= FORMS[0][3])
     known = F.concat(F.when(F.size("_spans_assign") > 0, _keep(F.col("_spans_assign"), long_enough)).otherwise(F.col("_spans_assign")),
                      F.col("_spans_access"), F.col("_spans_hex"))
-    likely = F.transform("_found_random", lambda s: s.rlike("[0-9]") & s.rlike("[A-Za-z]") & (
+    likely = F.transform("_found_random", lambda s: s.rlike("[A-Za-z]") & (
         model.ratio(s) >= F.greatest(F.lit(MIN_RATIO), MIN_RATIO_PER_CHARACTER * F.length(s))))
     spans = spans.withColumn("_known", known).withColumn("_random", F.when(
         F.size("_spans_random") > 0, _keep(F.col("_spans_random"), likely)).otherwise(F.col("_spans_random")))

@@ -1,6 +1,8 @@
 import base64
 import hashlib
+import random
 import re
+import string
 
 from pyspark.sql import functions as F
 
@@ -60,3 +62,15 @@ def test_models_tell_held_out_strings_apart(spark, sf01):
     shares = dict(strings.filter("fold and length(text) >= 20").groupBy("is_random")
                   .agg(F.avg((model.ratio(F.col("text")) >= limit).cast("int"))).collect())
     assert shares[True] > 0.95 and shares[False] < 0.001, shares
+
+
+def test_keys_of_letters_alone(spark, sf01):
+    model = train(labelled_strings(spark.read.parquet(f"{sf01}/documents.parquet")))
+    # made-up keys
+    draw = random.Random(11)
+    keys = ["".join(draw.choices(string.ascii_letters, k=k)) for k in (16, 20, 32, 40) for _ in range(100)]
+    names = ["getUserNameFromRequestContext", "AbstractSingletonProxyFactoryBean", "internationalization_of_things",
+             "SCREAMING_SNAKE_CASE_CONSTANT", "wikipedia/commons/thumb/picture", "uncharacteristically"]
+    df = spark.createDataFrame([(t, f"see {t} here") for t in keys + names], "run string, text string")
+    found = {r.run for r in find_secrets(df, model).filter("size(secret_spans) > 0").collect()}
+    assert len(found & set(keys)) > 0.98 * len(keys) and not found & set(names), found & set(names)
