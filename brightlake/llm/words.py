@@ -61,11 +61,11 @@ class Words:
         return [chosen[a:max(a, b - 1)] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def windows(letters: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` adjacent ``letters``, by its start."""
+def windows(letters: np.ndarray, length: int, other: bool = False) -> np.ndarray:
+    """A hash of each run of ``length`` adjacent ``letters``, by its start; ``other`` gives a second, independent one."""
     out = np.zeros(max(len(letters) - length + 1, 0), np.uint64)
     for i in range(length):
-        out += letters[i:len(out) + i] * _FACTORS[i]
+        out += letters[i:len(out) + i] * _FACTORS[-1 - i if other else i]
     return mixed(out)
 
 
