@@ -33,7 +33,7 @@ from brightlake.session import read_source, work_dir
 #: Words in the shortest factor.
 LENGTH = 13
 #: Bytes of text in a chunk, and for each block of the index.
-CHUNK_BYTES, BLOCK_BYTES = 8 << 20, 8 << 20
+CHUNK_BYTES, BLOCK_BYTES = 6 << 20, 4 << 20
 #: Documents without an id count as later than all others.
 _NO_ID = 2 ** 63 - 1
 
@@ -41,15 +41,18 @@ CHUNKS = "chunk long, ids array<long>, lengths array<long>, data binary"
 ENTRIES = "block long, chunk long, windows binary, ids binary, places binary"
 SOURCES = "block long, chunk long, entries binary, ids binary, places binary"
 RESULT = ("doc_id long, n_words long, n_removed long, "
-          "factors array<struct<start:bigint,length:bigint,source_id:bigint,source_start:bigint>>, kept string")
+          "factors array<struct<start:bigint,length:bigint,source_id:bigint>>, kept string")
 
 
-def _packed(numbers: np.ndarray, kind: str) -> bytes:
-    return zstandard.compress(numbers.astype(kind).tobytes(), 1)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers that mostly rise in small steps, as their steps, all lowest bytes first."""
+    steps = np.diff(numbers.astype("<i8"), prepend=0)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8")[:, 0])
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,7 +63,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.argsort(ids, kind="stable")
         texts = [texts[i] for i in order]
         yield pd.DataFrame({"chunk": [number], "ids": [ids[order]], "lengths": [[len(t) for t in texts]],
-                            "data": [zstandard.compress(b"".join(texts))]})
+                            "data": [zstandard.compress(b"".join(texts), 6)]})
         number += 1
 
 
@@ -81,7 +84,7 @@ class Chunk:
         # texts follow each other by id, so the first of equal windows is the earliest
         first = order[new]
         block = (windows(letters, LENGTH, other=True)[self.at[first]] % np.uint64(blocks)).astype(np.int64)
-        by_block = np.argsort(block, kind="stable")
+        by_block = np.lexsort((first, block))
         place = np.empty(len(first), np.int64)
         place[by_block] = np.arange(len(first))
         #: For each window, its number among the distinct ones.
@@ -89,8 +92,9 @@ class Chunk:
         self.entry[order] = place[np.cumsum(new) - 1]
         first = first[by_block]
         self.blocks, self.windows = block[by_block], names[first]
-        text_of = words.text[self.at[first]]
-        self.sources, self.places = ids[text_of], self.at[first] - words.bounds[text_of]
+        #: The earliest document known to hold each window, and where, counted in words of the chunk that keeps it.
+        self.places = self.at[first]
+        self.sources = ids[words.text[self.places]]
 
     def parts(self) -> Iterator[tuple[int, slice]]:
         cuts = np.flatnonzero(np.diff(self.blocks, prepend=-1, append=-1)).tolist() if len(self.blocks) else []
@@ -102,14 +106,14 @@ class Chunk:
         self.sources[at], self.places[at] = ids, places
 
     def factors(self) -> tuple[np.ndarray, ...]:
-        """For each factor: the first of its words, their number, the id of its source and the place there."""
+        """For each factor: the first of its words, their number and the id of its source."""
         source, place = self.sources[self.entry], self.places[self.entry]
         text = self.words.text[self.at]
         at = np.flatnonzero(source < self.ids[text])
         goes_on = ((np.diff(at) == 1) & (np.diff(text[at]) == 0) & (np.diff(source[at]) == 0) & (np.diff(place[at]) == 1))
         first = np.flatnonzero(np.append(True, ~goes_on)[:len(at)])
         last = np.append(first[1:], len(at))[:len(first)] - 1
-        return self.at[at[first]], self.at[at[last]] - self.at[at[first]] + LENGTH, source[at[first]], place[at[first]]
+        return self.at[at[first]], self.at[at[last]] - self.at[at[first]] + LENGTH, source[at[first]]
 
 
 def _ask(blocks: int):
@@ -117,7 +121,7 @@ def _ask(blocks: int):
         for batch in batches:
             for number, ids, lengths, data in zip(*[batch[c] for c in ("chunk", "ids", "lengths", "data")]):
                 chunk = Chunk(ids, lengths, data, blocks)
-                yield pd.DataFrame([(block, number, chunk.windows[part].tobytes(), _packed(chunk.sources[part], "<i8"), _packed(chunk.places[part], "<i4"))
+                yield pd.DataFrame([(block, number, chunk.windows[part].tobytes(), _packed(chunk.sources[part]), _packed(chunk.places[part]))
                                     for block, part in chunk.parts()], columns=["block", "chunk", "windows", "ids", "places"])
     return run
 
@@ -138,7 +142,7 @@ def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each chunk, the earliest place of its windows wherever another chunk has an earlier one."""
     for group in whole_groups(batches):
         names = [np.frombuffer(w, np.uint64) for w in group["windows"]]
-        ids, places = (np.concatenate([_unpacked(x, kind) for x in group[c]]) for c, kind in (("ids", "<i8"), ("places", "<i4")))
+        ids, places = (np.concatenate([_unpacked(x) for x in group[c]]) for c in ("ids", "places"))
         entry, source = earliest(np.concatenate(names), ids)
         order = np.argsort(entry)
         entry, source = entry[order], source[order]
@@ -147,7 +151,7 @@ def _answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block, chunk, a, b in zip(group["block"], group["chunk"], np.append(0, ends), ends):
             low, high = np.searchsorted(entry, [a, b])
             if low < high:
-                rows.append((block, chunk, _packed(entry[low:high] - a, "<i4"), _packed(ids[source[low:high]], "<i8"), _packed(places[source[low:high]], "<i4")))
+                rows.append((block, chunk, _packed(entry[low:high] - a), _packed(ids[source[low:high]]), _packed(places[source[low:high]])))
         yield pd.DataFrame(rows, columns=["block", "chunk", "entries", "ids", "places"])
 
 
@@ -157,19 +161,19 @@ def _parse(blocks: int):
             for ids, lengths, data, told in zip(*[batch[c] for c in ("ids", "lengths", "data", "told")]):
                 chunk = Chunk(ids, lengths, data, blocks)
                 for t in told if told is not None else ():
-                    chunk.learn(t["block"], _unpacked(t["entries"], "<i4"), _unpacked(t["ids"], "<i8"), _unpacked(t["places"], "<i4"))
+                    chunk.learn(t["block"], _unpacked(t["entries"]), _unpacked(t["ids"]), _unpacked(t["places"]))
                 yield _parsed(chunk)
     return run
 
 
 def _parsed(chunk: Chunk) -> pd.DataFrame:
     words = chunk.words
-    start, length, source, place = chunk.factors()
+    start, length, source = chunk.factors()
     depth = np.bincount(start, minlength=len(words) + 1) - np.bincount(start + length, minlength=len(words) + 1)
     gone = np.cumsum(depth)[:-1] > 0
     factors: list[list[tuple[int, ...]]] = [[] for _ in chunk.ids]
     text = words.text[start]
-    for t, *factor in zip(text.tolist(), (start - words.bounds[text]).tolist(), length.tolist(), source.tolist(), place.tolist()):
+    for t, *factor in zip(text.tolist(), (start - words.bounds[text]).tolist(), length.tolist(), source.tolist()):
         factors[t].append(tuple(factor))
     removed = np.append(0, np.cumsum(gone))[words.bounds]
     return pd.DataFrame({
@@ -183,9 +187,9 @@ def remove_copied_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Words are separated by ASCII white space.  A word goes if it lies in
     ``LENGTH`` adjacent words that also stand, in this order, in a document
     with a smaller id; texts are compared as they came, not as they are left.
-    ``factors`` tells where each copied passage starts, how long it is, and
-    in which document and where its source is; factors may overlap.  ``kept``
-    holds the other words joined by one space.
+    ``factors`` tells where each copied passage starts, how long it is and
+    which document it is copied from; factors may overlap.  ``kept`` holds the
+    other words joined by one space.
 
     A null text is empty.  Rows without an id come after all others; rows with
     the same id do not affect each other.  Other columns don't matter.  An

@@ -43,8 +43,8 @@ def test_removed_words_equal_a_search_of_all_windows(spark, monkeypatch, chunk_b
     texts = {i: (t or "").split() for i, t in rows}
     for r in found:
         for f in r.factors:
-            source = texts[f.source_id][f.source_start:f.source_start + f.length]
-            assert f.length >= LENGTH and source == texts[r.doc_id][f.start:f.start + f.length]
+            copy = " ".join(texts[r.doc_id][f.start:f.start + f.length])
+            assert f.length >= LENGTH and f" {copy} " in f" {' '.join(texts[f.source_id])} "
             assert r.doc_id is None or f.source_id < r.doc_id
 
 
