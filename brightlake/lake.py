@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brightlake.session import shared_root, utc
@@ -82,40 +83,63 @@ def write_table(lake: Lake, df: DataFrame, layer: str, name: str, mode: str = "o
                 partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as table ``name`` of ``layer`` and register it; returns its path.
 
-    Modes: ``append``, ``overwrite`` (the whole table) and ``overwrite_partitions``
-    (only the partitions present in ``df``; other partitions stay).  Files are
-    written straight to the table's folder by the executors.
+    Modes: ``append``, ``overwrite`` (the whole table, which may change its
+    columns) and ``overwrite_partitions`` (only the partitions present in
+    ``df``; other partitions stay).  A table that exists is extended through the
+    catalog, so that rows reach a partition wherever it is stored; ``df`` must
+    then have its columns.
     """
     lake.setup()
     path = lake.path(layer, name)
     spark = lake.spark
-    if mode == "overwrite_partitions":
-        if not partition_by:
-            raise ValueError("overwrite_partitions needs partition_by")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    else:
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    _register(spark, lake.qualified(layer, name), path, df.schema, partition_by)
+    if mode == "overwrite_partitions" and not partition_by:
+        raise ValueError("overwrite_partitions needs partition_by")
+    table = lake.qualified(layer, name)
+    known = spark.catalog.tableExists(table)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if mode == "overwrite_partitions" else "static")
+    try:
+        if known and mode != "overwrite":
+            columns = spark.table(table).columns
+            if set(columns) != set(df.columns):
+                raise ValueError(f"{table} has the columns {columns}, not {df.columns}")
+            df.select(*[F.col(f"`{c}`") for c in columns]).write.insertInto(table, overwrite=mode == "overwrite_partitions")
+        else:
+            df.write.mode("append" if mode == "append" else "overwrite").partitionBy(*partition_by).parquet(path)
+            if known:
+                spark.sql(f"DROP TABLE {table}")
+            _register(spark, table, path, df.schema, partition_by)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path
 
 
 def _register(spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
     """Enter a written folder in the catalog; its schema is given, since an empty partitioned folder has no files."""
-    if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
     if partition_by:
         spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+
+
+def swap_table(lake: Lake, df: DataFrame, layer: str, name: str) -> str:
+    """Replace all rows of an unpartitioned table in one step; ``df`` may read from that table.
+
+    The rows go to a new folder, and the catalog entry is pointed at it once
+    they are written.  Until then, and if the run breaks off, readers see the old rows.
+    """
+    lake.setup()
+    spark, table = lake.spark, lake.qualified(layer, name)
+    path = f"{lake.path(layer, name)}_{uuid.uuid4().hex[:10]}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _register(spark, table, path, df.schema, ())
+    return path
 
 
 def empty_partition(lake: Lake, layer: str, name: str, column: str, value: object) -> None:

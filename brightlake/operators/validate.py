@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,14 @@ EVENT_TYPES = [
 ]
 
 
-def click_rules() -> dict[str, Column]:
+def click_rules(event_types: Sequence[str] = EVENT_TYPES) -> dict[str, Column]:
     """The named checks a clickstream event must pass to reach silver."""
     return {
         "well_formed": F.col("body_ok"),
         "has_id": F.col("event_id").isNotNull(),
         "has_ts": F.col("ts").isNotNull(),
         "has_device": F.col("anonymous_id").isNotNull(),
-        "known_type": F.col("event_type").isin(EVENT_TYPES),
+        "known_type": F.col("event_type").isin(*event_types),
         "non_negative_value": F.col("value").isNull() | (F.col("value") >= 0),
     }
 
