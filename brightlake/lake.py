@@ -11,9 +11,10 @@ the catalog is only an index: a table can always be read back by path.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -142,6 +143,17 @@ def swap_table(lake: Lake, df: DataFrame, layer: str, name: str) -> str:
     return path
 
 
+def point_partition_at(lake: Lake, layer: str, name: str, partition: str, value: object, folder: str) -> None:
+    """Let a partition of a table, new or not, be read from ``folder`` from now on."""
+    table, which = lake.qualified(layer, name), f"PARTITION (`{partition}` = '{value}')"
+    try:
+        lake.spark.sql(f"ALTER TABLE {table} {which} SET LOCATION '{folder}'")
+    except AnalysisException as error:
+        if error.getCondition() != "PARTITIONS_NOT_FOUND":
+            raise
+        lake.spark.sql(f"ALTER TABLE {table} ADD {which} LOCATION '{folder}'")
+
+
 def empty_partition(lake: Lake, layer: str, name: str, column: str, value: object) -> None:
     """Replace the partition ``column = value`` of a registered table by no rows."""
     table = lake.qualified(layer, name)
@@ -172,25 +184,39 @@ def read_table(lake: Lake, layer: str, name: str, schema: StructType | None = No
     return reader.parquet(path)
 
 
-class Generations:
-    """A table rewritten whole as a new folder on every change, the catalog pointing at the newest.
+class KeyedTable:
+    """A table divided by a hash of its key, so that a merge rewrites only the parts its rows fall into.
 
-    Parquet has no transaction log, so a job that derives a table from its
-    current content never overwrites the folder it reads: it writes the next
-    generation beside it and re-points the catalog entry.  One writer per table.
+    A merge writes the new content of these parts to a new folder and points
+    the catalog at it part by part.  Readers see each part either before or after.
+    If a run breaks off in between, merging the same rows again completes it, so
+    merges must give the same result when repeated.  One writer per table.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str):
-        self.lake, self.layer, self.name = lake, layer, name
+    PART = "key_part"
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        generation = f"{self.name}_g{uuid.uuid4().hex[:8]}"
-        path = write_table(self.lake, df, self.layer, generation, partition_by=partition_by)
-        spark = self.lake.spark
-        table = self.lake.qualified(self.layer, self.name)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        _register(spark, table, path, df.schema, partition_by)
-        return path
+    def __init__(self, lake: Lake, layer: str, name: str, key: str, parts: int = 64):
+        self.lake, self.layer, self.name, self.key, self.parts = lake, layer, name, key, parts
+
+    def _with_part(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.PART, F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
+
+    def create(self, df: DataFrame) -> None:
+        write_table(self.lake, self._with_part(df).repartition(self.PART), self.layer, self.name, partition_by=[self.PART])
 
     def current(self) -> DataFrame:
-        return self.lake.spark.table(self.lake.qualified(self.layer, self.name))
+        return read_table(self.lake, self.layer, self.name).drop(self.PART)
+
+    def merge(self, changes: DataFrame, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
+        """Replace the parts that ``changes`` touch by ``merged(their rows, changes)``; returns these parts."""
+        parts = sorted(r[0] for r in self._with_part(changes.select(self.key)).select(self.PART).distinct().collect())
+        if parts:
+            stored = read_table(self.lake, self.layer, self.name)
+            columns = stored.drop(self.PART).columns
+            rows = merged(stored.filter(F.col(self.PART).isin(parts)).drop(self.PART), changes).select(*columns)
+            folder = f"{self.lake.path(self.layer, self.name)}_{uuid.uuid4().hex[:10]}"
+            self._with_part(rows).repartition(self.PART).write.partitionBy(self.PART).parquet(folder)
+            for part in parts:
+                point_partition_at(self.lake, self.layer, self.name, self.PART, part, f"{folder}/{self.PART}={part}")
+            self.lake.spark.catalog.refreshTable(self.lake.qualified(self.layer, self.name))
+        return parts

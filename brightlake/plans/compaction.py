@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brightlake.lake import Lake, read_table
+from brightlake.lake import Lake, point_partition_at, read_table
 
 #: A partition up to the first size belongs in one file; files of larger ones have the second size or more on average.
 ONE_FILE, LEAST_FILE = 128 << 20, 64 << 20
@@ -42,10 +42,6 @@ def files_needed(files: int, size: int) -> int | None:
     return max(1, size // (2 * LEAST_FILE))
 
 
-def point_partition_at(lake: Lake, layer: str, name: str, partition: str, value: object, folder: str) -> None:
-    lake.spark.sql(f"ALTER TABLE {lake.qualified(layer, name)} PARTITION (`{partition}` = '{value}') SET LOCATION '{folder}'")
-
-
 def compact_partitions(lake: Lake, layer: str, name: str, partition: str) -> DataFrame:
     """Merge the files of every partition that has too many small ones; rows stay as they are.
 

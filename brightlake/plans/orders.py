@@ -7,13 +7,11 @@ status and country normalised, with line counts and the exact goods total.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brightlake.functions.money import lines_total, lines_units
-from brightlake.lake import Lake, read_table, run_lake, write_table
+from brightlake.lake import KeyedTable, Lake, run_lake
 from brightlake.session import read_source
 
 ORDER_COLUMNS = [
@@ -84,37 +82,22 @@ def merge_orders(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class OrderTable:
-    """The silver orders table under a lake, rewritten as a new generation on each merge.
-
-    Parquet has no transaction log, so a merge never rewrites the folder it
-    reads; it writes the next generation and points the catalog at it.  One
-    writer per table.
-    """
+    """The silver orders table under a lake; a merge rewrites only the parts that its orders fall into."""
 
     name = "orders"
 
     def __init__(self, lake: Lake):
-        self.lake = lake
-
-    def _write(self, df: DataFrame) -> None:
-        generation = f"{self.name}_g{uuid.uuid4().hex[:8]}"
-        path = write_table(self.lake, df, "silver", generation)
-        spark = self.lake.spark
-        table = self.lake.qualified("silver", self.name)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
+        self.table = KeyedTable(lake, "silver", self.name, "order_id")
 
     def initial_load(self, orders: DataFrame) -> None:
-        self._write(order_latest(orders))
+        self.table.create(order_latest(orders))
 
-    def current(self) -> DataFrame:
-        return self.lake.spark.table(self.lake.qualified("silver", self.name))
-
-    def merge(self, changes: DataFrame) -> None:
-        self._write(merge_orders(self.current(), changes))
+    def merge(self, changes: DataFrame) -> list[int]:
+        """Merge new versions and return the numbers of the parts rewritten."""
+        return self.table.merge(changes, merge_orders)
 
     def read(self) -> DataFrame:
-        return self.current().select(*ORDER_COLUMNS)
+        return self.table.current().select(*ORDER_COLUMNS)
 
 
 def upsert_orders(spark: SparkSession, initial: DataFrame, batches: list[DataFrame],
@@ -153,10 +136,6 @@ def order_fulfilment_times_job(spark: SparkSession, source_dir: str) -> DataFram
     return order_fulfilment_times(read_source(spark, source_dir, "shop_orders"))
 
 
-def silver_orders_table(lake: Lake) -> DataFrame:
-    return read_table(lake, "silver", OrderTable.name)
-
-
 # The current state of every order, stated in SQL over the order export.
 ORDER_LATEST_SQL = """
 SELECT o.order_id, CAST(o.version AS INTEGER) AS version, CAST(v.versions AS INTEGER) AS versions, o.user_id,

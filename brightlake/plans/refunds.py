@@ -183,6 +183,15 @@ def refund_rate_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              refund_clean(spark, source_dir))
 
 
+def running_net(days: DataFrame) -> DataFrame:
+    """``day, gross, refunds`` (one row per day, null for none) with their net and its running total."""
+    days = days.select("day", F.coalesce("gross", F.lit(0)).cast("decimal(28,4)").alias("gross"),
+                       F.coalesce("refunds", F.lit(0)).cast("decimal(28,2)").alias("refunds"))
+    days = days.withColumn("net", (F.col("gross") - F.col("refunds")).cast("decimal(28,4)"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("cumulative_net", F.sum("net").over(running).cast("decimal(28,4)"))
+
+
 def net_revenue_daily(facts: DataFrame, refunds: DataFrame) -> DataFrame:
     """Gross sales by order date, refunds by refund date, the net and its running total.
 
@@ -193,12 +202,7 @@ def net_revenue_daily(facts: DataFrame, refunds: DataFrame) -> DataFrame:
     gross = facts.groupBy(F.col("order_date").alias("day")).agg(F.sum("net").alias("gross"))
     out = (refunds.groupBy(F.to_date("refunded_at").alias("day")).agg(F.sum("amount").alias("refunds"))
            .filter(F.col("day").isNotNull()))
-    days = gross.filter(F.col("day").isNotNull()).join(out, "day", "full")
-    days = days.select("day", F.coalesce("gross", F.lit(0)).cast("decimal(28,4)").alias("gross"),
-                       F.coalesce("refunds", F.lit(0)).cast("decimal(28,2)").alias("refunds"))
-    days = days.withColumn("net", (F.col("gross") - F.col("refunds")).cast("decimal(28,4)"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.withColumn("cumulative_net", F.sum("net").over(running).cast("decimal(28,4)"))
+    return running_net(gross.filter(F.col("day").isNotNull()).join(out, "day", "full"))
 
 
 def net_revenue_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
