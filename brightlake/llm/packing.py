@@ -2,7 +2,7 @@
 
 The documents' tokens form one stream, which is cut into windows.  A cut may
 fall behind a document, behind a sentence, or, where a sentence is longer than
-a window, anywhere in it.  Dynamic programming over these places finds the cuts
+half a window, anywhere in it.  Dynamic programming over these places finds the cuts
 with the least cost, that is, padding plus a penalty for each document that is
 cut in two.  The best last cut before a place is the minimum over a sliding
 window, which a monotone queue keeps at hand, so a place takes constant time.

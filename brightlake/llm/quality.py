@@ -4,8 +4,10 @@ Each document is described by a few counts.  For every language and source the
 centre and spread of the transformed counts are estimated by the minimum
 covariance determinant: the half of the documents whose covariance matrix has
 the smallest determinant describes ordinary text, however many odd documents
-the source holds.  Documents whose Mahalanobis distance from that centre is
-too large are rejected, as are very short and very repetitive ones.
+the source holds.  The estimate of a source is blended with that of its
+language, by a weight that rises steadily with the number of its documents.
+Documents whose Mahalanobis distance from that centre is too large are
+rejected, as are very short and very repetitive ones.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ MAX_REPEATED_PERCENT = 30
 MAX_DISTANCE = 18.47
 #: Smallest standard deviation of each feature, as many sources have no symbols or repetitions at all.
 FLOORS = {"length": 0.06, "symbols": 0.08, "lines": 0.2, "repeats": 0.15}
-#: Groups with fewer documents are estimated together with the others of their language.
-MIN_GROUP = 100
+#: A source's own estimate weighs as much as that of its language when it has this many documents.
+PRIOR = 100
 #: Concentration steps after each start.
 STEPS = 3
 #: Median of the chi-squared distribution with one degree of freedom for each feature.
@@ -114,6 +116,8 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 _GROUP = ["lang", "source"]
+#: Stands for all sources of a language.
+_ALL = "*"
 
 
 def fit_ordinary_text(features: DataFrame) -> DataFrame:
@@ -139,18 +143,30 @@ def fit_ordinary_text(features: DataFrame) -> DataFrame:
     best = model.groupBy(*_GROUP).agg(F.min_by("start", F.struct("log_det", "start")).alias("start"))
     model = model.join(best, [*_GROUP, "start"]).drop("start")
     scale = (_with_distance(features.select(*_GROUP, *_FEATURES).join(model, _GROUP))
-             .groupBy(*_GROUP).agg(F.greatest(half("distance") / _CHI2_MEDIAN, F.lit(1.0)).alias("scale")))
+             .groupBy(*_GROUP).agg(F.greatest(half("distance") / _CHI2_MEDIAN, F.lit(1.0)).alias("scale"), F.count(F.lit(1)).alias("n")))
     return model.join(scale, _GROUP).checkpoint()
 
 
+def blend_with_language(model: DataFrame) -> DataFrame:
+    """The estimate of each source, drawn towards that of its language the more the fewer documents it has.
+
+    ``model`` has a row for each source and one for all sources of a language.
+    """
+    numbers = [*[f"mean_{i}" for i in range(len(_FEATURES))], *[f"cov_{i}_{j}" for i, j in _PAIRS], "scale"]
+    whole = model.filter(F.col("source") == _ALL).select("lang", *[F.col(c).alias(f"all_{c}") for c in numbers])
+    own = F.col("n") / (F.col("n") + PRIOR)
+    blended = model.filter(F.col("source") != _ALL).join(whole, "lang").select(
+        *_GROUP, *[(own * F.col(c) + (1 - own) * F.col(f"all_{c}")).alias(c) for c in numbers])
+    return _with_factor(blended)
+
+
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                     source: str = "source", max_distance: float = MAX_DISTANCE) -> DataFrame:
     """One row per row of ``docs``: its id, counts, ``distance``, ``base_failed`` and ``kept``.
 
     ``content`` is a hash of the row's id, text, language and source, by which
     rows can be found again.  A null text has no words and fails.  Null
-    languages and sources form groups of their own, small groups join the rest
-    of their language, repeated rows are judged alike, and an empty table gives
+    languages and sources form groups of their own, repeated rows are judged alike, and an empty table gives
     no rows.
     """
     shared_root(docs.sparkSession)
@@ -162,10 +178,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     known = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit(""))
     rows = _with_features(stats.withColumns({"base_failed": base_failed, "lang": known("lang"), "source": known("source")}))
     usable = rows.filter(~F.col("base_failed"))
-    small = usable.groupBy(*_GROUP).count().withColumn("small", F.col("count") < MIN_GROUP).drop("count")
-    rows = (rows.join(small, _GROUP, "left")
-            .withColumn("source", F.when(F.coalesce("small", F.lit(True)), "small").otherwise(F.col("source"))).drop("small"))
-    model = fit_ordinary_text(rows.filter(~F.col("base_failed")))
+    model = blend_with_language(fit_ordinary_text(usable.unionByName(usable.withColumn("source", F.lit(_ALL)))))
     judged = _with_distance(rows.join(model, _GROUP, "left")).withColumn("distance", F.col("distance") / F.col("scale"))
     return judged.select("doc_id", "content", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "distance", "base_failed",

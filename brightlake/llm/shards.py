@@ -24,8 +24,6 @@ from brightlake.session import read_source, shared_root
 SHARDS = 24
 #: Bytes that a row costs besides its text.
 ROW_BYTES = 8
-#: Pieces into which a group as large as one shard is cut.
-PIECES = 4
 
 #: A sum and the members that make it up, as nested pairs with item numbers at the leaves.
 Part = tuple[int, object]
@@ -99,7 +97,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id",
     share = (rows.agg(F.sum("size")).first()[0] or 0) / shards
     # fewer groups than shards can be larger than a shard's share
     large = (rows.groupBy("group").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > share)
-             .select("group", F.ceil(PIECES * F.col("bytes") / share).alias("pieces")))
+             # one more piece than fit a share, so that each leaves some room
+             .select("group", (F.floor(F.col("bytes") / share) + 1).alias("pieces")))
     rows = (rows.join(F.broadcast(large), "group", "left")
             .withColumn("piece", F.coalesce(F.pmod("row", "pieces"), F.lit(0))).drop("pieces"))
     units = rows.groupBy("group", "piece").agg(F.sum("size").alias("bytes")).withColumn("task", F.spark_partition_id())

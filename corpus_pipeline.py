@@ -3,6 +3,11 @@
 Each stage takes all documents that the one before it kept.  Its result is
 written as Parquet and read again, so a lost executor never costs more than one
 stage.
+
+All stages but the last return the columns they got, whatever their names, and
+an empty table stays empty.  A null text counts as empty, which the quality
+rules reject.  Rows that repeat id and text are duplicates of each other, and
+one of them stays.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ def _of_rows(docs: DataFrame, contents: DataFrame, content: Column, once: bool =
         key += "_"
     listed = contents.select(F.col("content").alias(key)).distinct()
     rows = docs.withColumn(key, content).join(listed, key, "left_semi")
-    return (rows.dropDuplicates([key]) if once else rows).select(*docs.columns)
+    # with the id, two documents whose contents share a hash both stay
+    return (rows.dropDuplicates([key, "doc_id"]) if once else rows).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

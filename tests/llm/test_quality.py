@@ -1,8 +1,11 @@
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from brightlake.llm.quality import judge_documents, judge_documents_job
+from brightlake.llm import quality
+from brightlake.llm.quality import fit_ordinary_text, judge_documents, judge_documents_job
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, start int"
 
@@ -54,3 +57,44 @@ def test_labelled_documents(spark, data_root):
               .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"))
     kept = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.999 and kept[0] < 0.15, kept
+
+
+def plain_estimate(x):
+    """Centre, covariance with floors, and scale of the rows of ``x`` by concentration steps from two starts."""
+    floors = np.diag([f ** 2 for f in quality.FLOORS.values()])
+    moments = lambda rows: (rows.mean(0), np.cov(rows.T, bias=True) + floors)
+    distance = lambda mean, cov: np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+    results = []
+    for start in ((np.median(x, 0), floors), moments(x)):
+        for _ in range(quality.STEPS):
+            d = distance(*start)
+            start = moments(x[d <= np.median(d)])
+        results.append(start)
+    mean, cov = min(results, key=lambda r: np.linalg.det(r[1]))
+    return mean, cov, max(np.median(distance(mean, cov)) / quality._CHI2_MEDIAN, 1)
+
+
+def test_estimates_equal_a_plain_computation(spark):
+    rng = np.random.default_rng(4)
+    groups = {("en", "a"): rng.normal(0, 1, (41, 4)), ("en", "b"): rng.normal([1, 2, 3, 4], [0.1, 1, 2, 0.5], (61, 4)), ("de", "a"): rng.random((7, 4))}
+    groups[("en", "b")][:15] += 9
+    rows = [(*group, *map(float, x)) for group, data in groups.items() for x in data]
+    model = fit_ordinary_text(spark.createDataFrame(rows, ["lang", "source", *quality.FLOORS])).collect()
+    assert len(model) == len(groups)
+    for r in model:
+        mean, cov, scale = plain_estimate(groups[r.lang, r.source])
+        assert [r[f"mean_{i}"] for i in range(4)] == pytest.approx(mean.tolist()) and r.scale == pytest.approx(scale)
+        lower = np.array([[r[f"l_{i}_{j}"] if j <= i else 0 for j in range(4)] for i in range(4)])
+        assert lower @ lower.T == pytest.approx(cov)
+
+
+def test_one_more_document_changes_no_verdict(spark):
+    """A source that writes unlike the rest of its language, with 99 and with 100 made-up documents."""
+    rng = np.random.default_rng(5)
+    def text(letters):
+        return " ".join("x" * int(n) for n in rng.integers(*letters, 80))
+    rows = [(i, text((3, 8)), "en", "usual", "", 0) for i in range(600)]
+    other = [(1000 + i, text((6, 11)), "en", "other", "", 0) for i in range(100)]
+    verdicts = [{r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows + other[:n], SCHEMA)).collect()} for n in (99, 100)]
+    del verdicts[1][1099]
+    assert verdicts[0] == verdicts[1]
