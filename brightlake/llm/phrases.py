@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.llm.hashing import BYTE_VALUES, mixed
-from brightlake.llm.words import Words, slabs, windows
+from brightlake.llm.words import Words, slabs
 from brightlake.session import read_source, work_dir
 
 #: Occurrences that make a phrase a candidate, and the share of them, in percent, in a longer one that makes it a mere part of that.
