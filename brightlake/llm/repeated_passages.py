@@ -7,12 +7,15 @@ document.  Where it reaches the least length of a passage, the passage goes;
 the first document that holds it keeps it.
 
 Only the first ``LENGTH`` bytes of a suffix matter, so suffixes can be sorted
-apart from each other by a value that equal beginnings share: the least hash of
-the short strings in them.  Documents are kept in chunks.  Each chunk first
-tells which of these values it holds, and learns which others hold them too.
-Only suffixes with shared values are then sent on and sorted.  A chunk sends
-equal stretches of text once, for its earliest document, so that a passage that
-all documents share reaches the sorting task once for each chunk.
+in blocks, by a value that equal beginnings share: the least hash of the short
+strings in them.  Documents are kept in chunks.  Each chunk first tells which of
+these values it holds, and learns which others hold them too.  Only suffixes
+with shared values are then sent on and sorted.  A chunk sends equal stretches
+of text once, for its earliest document, so that a passage that all documents
+share reaches the sorting task once for each chunk.  Next to such a passage each
+document has a stretch of its own under the same value.  Suffixes of values that
+frequent are sent one by one, each to the block that a hash of its first
+``LENGTH`` bytes names, and so spread over all tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +37,10 @@ from brightlake.session import read_source, work_dir
 LENGTH, GRAM = 50, 26
 #: Bytes of text in a chunk, and for each task that sorts suffixes.
 CHUNK_BYTES, BLOCK_BYTES = 4 << 20, 8 << 20
+#: Where the words of eight bytes start that cover a suffix's first ``LENGTH`` bytes; the last two may overlap.
+WORD_OFFSETS = [*range(0, LENGTH - 8, 8), LENGTH - 8]
 _NO_ID = np.iinfo(np.int64).max
+_BYTE_BOUNDS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 
 CHUNKS = "chunk long, doc_ids array<long>, lengths array<long>, data binary"
 #: ``data`` is compressed here and in stretches, as it is shuffled several times.
@@ -101,28 +107,50 @@ def _tell_values(blocks: int):
         for batch in batches:
             for chunk, lengths, data in zip(batch["chunk"], batch["lengths"], batch["data"]):
                 found = Stretches(np.asarray(lengths, np.int64), zstandard.decompress(data))
-                _, first = np.unique(found.values, return_index=True)
+                _, first, counts = np.unique(found.values, return_index=True, return_counts=True)
                 of = found.blocks(blocks)
                 short = (found.values >> np.uint64(32)).astype(np.uint32)
-                rows = [(b, chunk, short[part].tobytes()) for b, part in _by_block(first[np.argsort(of[first], kind="stable")], of)]
-                yield pd.DataFrame(rows, columns=["block", "chunk", "values"])
+                order = np.argsort(of[first], kind="stable")
+                first, counts, at, rows = first[order], counts[order].astype(np.uint32), 0, []
+                for block, part in _by_block(first, of):
+                    rows.append((block, chunk, short[part].tobytes(), counts[at:at + len(part)].tobytes()))
+                    at += len(part)
+                yield pd.DataFrame(rows, columns=["block", "chunk", "values", "counts"])
     return run
 
 
-def _shared_values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each block and chunk, the values that other chunks hold as well."""
-    for group in whole_groups(batches):
-        parts = [np.unique(np.frombuffer(v, np.uint32)) for v in group["values"]]
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        shared = values[counts > 1]
-        yield pd.DataFrame({"chunk": group["chunk"].to_numpy(), "block": group["block"].to_numpy(),
-                            "values": [np.intersect1d(p, shared, assume_unique=True).tobytes() for p in parts]})
+def _shared_values(frequent: int):
+    """For each block and chunk, the values that other chunks hold as well, and which of them start over ``frequent`` stretches."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches):
+            told = [np.frombuffer(v, np.uint32) for v in group["values"]]
+            parts = [np.unique(v) for v in told]
+            values, chunks = np.unique(np.concatenate(parts), return_counts=True)
+            told, counts = np.concatenate(told), np.frombuffer(b"".join(group["counts"]), np.uint32)
+            several = counts > 1
+            stretches = chunks + np.bincount(np.searchsorted(values, told[several]), counts[several] - 1, len(values))
+            shared, heavy = values[chunks > 1], values[(chunks > 1) & (stretches > frequent)]
+            within = lambda some: [np.intersect1d(p, some, assume_unique=True).tobytes() for p in parts]
+            yield pd.DataFrame({"chunk": group["chunk"].to_numpy(), "block": group["block"].to_numpy(),
+                                "values": within(shared), "frequent": within(heavy)})
+    return run
 
 
 def _packed(ranges: np.ndarray) -> bytes:
     return ranges.astype("<i8").tobytes()
 
 
+def _places_within(counts: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each of ``counts``, one after the other."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _told(key: np.ndarray, told: list[dict], which: str) -> np.ndarray:
+    """Which of ``key`` are among the values that a chunk was told of."""
+    known = [np.frombuffer(t[which], np.uint32).astype(np.uint64) | np.uint64(t["block"]) << np.uint64(32) for t in told]
+    return np.isin(key, np.concatenate(known)) if known else np.zeros(len(key), bool)
+
+
 def _send_stretches(blocks: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,8 +163,7 @@ def _send_stretches(blocks: int):
                 ids = ids[np.searchsorted(np.cumsum(lengths), found.starts, side="right")]
                 of = found.blocks(blocks)
                 key = of.astype(np.uint64) << np.uint64(32) | found.values >> np.uint64(32)
-                known = [np.frombuffer(t["values"], np.uint32).astype(np.uint64) | np.uint64(t["block"]) << np.uint64(32) for t in told]
-                shared = np.isin(key, np.concatenate(known)) if known else np.zeros(len(key), bool)
+                shared, frequent = _told(key, told, "values"), _told(key, told, "frequent")
                 # values that several documents of this chunk hold
                 order = np.lexsort((ids, key))
                 new = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) > 0]))
@@ -145,41 +172,110 @@ def _send_stretches(blocks: int):
                 at = np.flatnonzero(shared)
                 if not len(at):
                     continue
+                starts, counts, ids, of, frequent = found.starts[at], found.counts[at], ids[at], of[at], frequent[at]
+                if frequent.any():
+                    single = np.repeat(starts[frequent], counts[frequent]) + _places_within(counts[frequent])
+                    ids = np.concatenate([ids[~frequent], np.repeat(ids[frequent], counts[frequent])])
+                    named = found.hashes.spans(single, single + LENGTH) % np.uint64(blocks)
+                    of = np.concatenate([of[~frequent], named.astype(np.int64)])
+                    starts = np.concatenate([starts[~frequent], single])
+                    counts = np.concatenate([counts[~frequent], np.ones(len(single), np.int64)])
                 # of equal stretches the one in the earliest document is sent, the later ones go right here
-                stops = found.starts[at] + found.counts[at] + LENGTH - 1
-                same = found.hashes.spans(found.starts[at], stops)
-                order = np.lexsort((ids[at], same))
+                stops = starts + counts + LENGTH - 1
+                same = found.hashes.spans(starts, stops)
+                order = np.lexsort((ids, same))
                 new = np.concatenate([[True], np.diff(same[order]) > 0])
-                later = np.zeros(len(at), bool)
-                later[order] = ids[at[order]] > ids[at[order[np.flatnonzero(new)]]][np.cumsum(new) - 1]
-                gone = np.stack([found.starts[at[later]], stops[later]], 1)
-                sent = at[~later]
+                later = np.zeros(len(order), bool)
+                later[order] = ids[order] > ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
+                gone = np.stack([starts[later], stops[later]], 1)
+                sent = np.flatnonzero(~later)
                 rows = [(chunk % blocks, chunk, _packed(gone), None, None, None)]
                 text = np.frombuffer(data, np.uint8)
                 for block, part in _by_block(sent[np.argsort(of[sent], kind="stable")], of):
-                    pieces = b"".join([text[a:b].tobytes() for a, b in zip(
-                        found.starts[part].tolist(), (found.starts[part] + found.counts[part] + LENGTH - 1).tolist())])
-                    rows.append((block, chunk, _packed(found.starts[part]), _packed(found.counts[part]), _packed(ids[part]), zstandard.compress(pieces)))
+                    pieces = b"".join([text[a:b].tobytes() for a, b in zip(starts[part].tolist(), stops[part].tolist())])
+                    rows.append((block, chunk, _packed(starts[part]), _packed(counts[part]), _packed(ids[part]), zstandard.compress(pieces)))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
     return run
 
 
-def in_earlier_documents(data: bytes, suffixes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which ``suffixes`` of ``data`` have a previous factor of at least ``LENGTH`` bytes, given their documents' ids.
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest one before it with a smaller value, or -1.
 
-    Suffixes are sorted by their first eight bytes, then by a hash of the first
-    ``LENGTH`` and then by document.  Equal beginnings thus stand together as in
-    full lexicographic order, and the nearest earlier document lies before.
+    All places climb a tree of minima together until a part to their left holds
+    a smaller value, and go down to the last such value in it.
+    """
+    tree = [values]
+    while len(tree[-1]) > 1:
+        if len(tree[-1]) % 2:
+            tree[-1] = np.append(tree[-1], _NO_ID)
+        tree.append(np.minimum(tree[-1][::2], tree[-1][1::2]))
+    nearest = np.full(len(values), -1)
+    places = node = np.arange(len(values))
+    for height, level in enumerate(tree[:-1]):
+        ends = (node % 2 == 1) & (level[node - 1] < values[places])
+        at, own = node[ends] - 1, values[places[ends]]
+        for lower in reversed(tree[:height]):
+            at = 2 * at + 1
+            at -= lower[at] >= own
+        nearest[places[ends]] = at
+        places, node = places[~ends], node[~ends] // 2
+    return nearest
+
+
+def _in_suffix_order(words: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The lexicographic order of ``suffixes`` that differ in their first ``LENGTH`` bytes; ``words`` has the eight bytes at each place."""
+    key = words[suffixes].astype(np.uint64)
+    order = np.argsort(key)
+    new = np.append(True, np.diff(key[order]) != 0)
+    for offset in WORD_OFFSETS[1:]:
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
+            break
+        key = words[suffixes[order[tied]] + offset].astype(np.uint64)
+        again = np.lexsort((key, np.cumsum(new[tied])))
+        order[tied] = order[tied[again]]
+        new[tied[1:]] |= np.diff(key[again]) != 0
+    return order
+
+
+def _common_prefix(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes ``a`` and ``b`` have in common at their start, up to ``LENGTH``."""
+    lengths, equal = np.full(len(a), LENGTH), np.arange(len(a))
+    for offset in WORD_OFFSETS:
+        apart = words[a[equal] + offset].astype(np.uint64) ^ words[b[equal] + offset].astype(np.uint64)
+        ends = apart != 0
+        lengths[equal[ends]] = offset + 8 - np.searchsorted(_BYTE_BOUNDS, apart[ends], side="right")
+        equal = equal[~ends]
+    return lengths
+
+
+def previous_factors(data: bytes, suffixes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The longest previous factor of each of ``suffixes``, given their documents' ids; lengths end at ``LENGTH``.
+
+    Suffixes with equal beginnings take one place in suffix order, with the
+    least of their ids.  Later documents there have a factor of full length.
+    The earliest one shares its factor with the nearest place before or after
+    that has a smaller id.
     """
-    first = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))[suffixes].astype(np.uint64)
+    if not len(suffixes):
+        return np.zeros(0, np.int64)
+    words = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     whole = SpanHashes(np.frombuffer(data, np.uint8)).every(LENGTH)[suffixes]
-    order = np.lexsort((ids, whole, first))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(first[order]) != 0) | (np.diff(whole[order]) != 0)
-    earliest = ids[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-    found = np.zeros(len(order), bool)
-    found[order] = ids[order] > earliest
-    return found
+    by_hash = np.argsort(whole)
+    first = np.flatnonzero(np.append(True, np.diff(whole[by_hash]) != 0))
+    least, string = np.minimum.reduceat(ids[by_hash], first), suffixes[by_hash[first]]
+    order = _in_suffix_order(words, string)
+    string, ranked = string[order], least[order]
+    factors = np.zeros(len(order), np.int64)
+    for near in nearest_smaller(ranked), len(order) - 1 - nearest_smaller(ranked[::-1])[::-1]:
+        some = np.flatnonzero((near >= 0) & (near < len(order)))
+        factors[some] = np.maximum(factors[some], _common_prefix(words, string[some], string[near[some]]))
+    of_string = np.empty_like(factors)
+    of_string[order] = factors
+    sizes = np.diff(np.append(first, len(by_hash)))
+    lengths = np.empty(len(by_hash), np.int64)
+    lengths[by_hash] = np.where(ids[by_hash] > np.repeat(least, sizes), LENGTH, np.repeat(of_string, sizes))
+    return lengths
 
 
 def _find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,10 +289,10 @@ def _find_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             starts, counts, ids = numbers("starts"), numbers("counts"), numbers("ids")
             sizes = [int(c.sum()) for c in counts]
             counts_all = np.concatenate(counts)
-            within = np.arange(counts_all.sum()) - np.repeat(np.cumsum(counts_all) - counts_all, counts_all)
+            within = _places_within(counts_all)
             offsets = np.cumsum(counts_all + LENGTH - 1) - (counts_all + LENGTH - 1)
-            found = in_earlier_documents(b"".join(map(zstandard.decompress, group["data"])), np.repeat(offsets, counts_all) + within,
-                                         np.repeat(np.concatenate(ids), counts_all))
+            found = previous_factors(b"".join(map(zstandard.decompress, group["data"])), np.repeat(offsets, counts_all) + within,
+                                     np.repeat(np.concatenate(ids), counts_all)) >= LENGTH
             places = np.repeat(np.concatenate(starts), counts_all) + within
             for chunk, a, b in zip(group["chunk"].tolist(), np.cumsum(sizes) - sizes, np.cumsum(sizes)):
                 hits = np.sort(places[a:b][found[a:b]])
@@ -244,11 +340,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     size = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     blocks = 1 << (size // BLOCK_BYTES).bit_length()
     together = lambda rows: rows.repartition("block").sortWithinPartitions("block")
-    values = together(chunks.select("chunk", "lengths", "data").mapInPandas(_tell_values(blocks), "block long, chunk long, values binary"))
-    shared = values.mapInPandas(_shared_values, "chunk long, block long, values binary")
-    told = shared.groupBy("chunk").agg(F.collect_list(F.struct("block", "values")).alias("told"))
+    values = together(chunks.select("chunk", "lengths", "data").mapInPandas(_tell_values(blocks), "block long, chunk long, values binary, counts binary"))
+    shared = values.mapInPandas(_shared_values(BLOCK_BYTES // (16 * LENGTH)), "chunk long, block long, values binary, frequent binary")
+    told = shared.groupBy("chunk").agg(F.collect_list(F.struct("block", "values", "frequent")).alias("told"))
     none = lambda kind: F.coalesce("told", F.array().cast(kind))
-    stretches = (chunks.join(told, "chunk", "left").withColumn("told", none("array<struct<block:bigint,values:binary>>"))
+    stretches = (chunks.join(told, "chunk", "left").withColumn("told", none("array<struct<block:bigint,values:binary,frequent:binary>>"))
                  .mapInPandas(_send_stretches(blocks), STRETCHES))
     found = together(stretches).mapInPandas(_find_passages, "chunk long, ranges binary")
     ranges = found.groupBy("chunk").agg(F.collect_list("ranges").alias("told"))

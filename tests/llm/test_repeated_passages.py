@@ -1,8 +1,10 @@
 import hashlib
 import random
 
+import numpy as np
+
 from brightlake.llm import repeated_passages
-from brightlake.llm.repeated_passages import remove_repeated_passages, remove_repeated_passages_job
+from brightlake.llm.repeated_passages import LENGTH, nearest_smaller, previous_factors, remove_repeated_passages, remove_repeated_passages_job
 
 
 def expected(rows):
@@ -43,3 +45,29 @@ def test_small_chunks_and_odd_rows(spark, monkeypatch):
     got = sorted(((*tuple(r)[:4], hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_passages(df).collect()), key=repr)
     assert got == expected(rows)
     assert remove_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_factor_lengths():
+    dice = random.Random(5)
+    for letters, n in ("ab", 40), ("abc\0\xff", 200), ("a", 30):
+        texts = ["".join(dice.choice(letters) for _ in range(dice.randint(LENGTH, LENGTH + 60))) for _ in range(n)]
+        texts += [t[:dice.randint(1, 49)] + dice.choice(texts) for t in texts]
+        data = [t.encode("latin-1") for t in texts]
+        ids = [dice.randint(0, n) for _ in data]
+        places = [(at, i, text[k:k + LENGTH]) for i, text, at in zip(ids, data, np.cumsum([0, *map(len, data)]).tolist())
+                  for k, at in enumerate(range(at, at + len(text) - LENGTH + 1))]
+        got = previous_factors(b"".join(data), np.array([p[0] for p in places]), np.array([p[1] for p in places]))
+        # the least id that holds each string, of any length up to the limit, at the start of a suffix
+        first = {}
+        for _, i, s in places:
+            for k in range(LENGTH + 1):
+                first[s[:k]] = min(first.get(s[:k], i), i)
+        assert got.tolist() == [max((k for k in range(LENGTH + 1) if first[s[:k]] < i), default=0) for _, i, s in places]
+
+
+def test_nearest_smaller():
+    dice = random.Random(6)
+    for n in range(40):
+        values = [dice.randint(0, 9) for _ in range(n)]
+        expected = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(n)]
+        assert nearest_smaller(np.array(values, np.int64)).tolist() == expected
