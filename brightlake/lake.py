@@ -61,8 +61,19 @@ class Lake:
     def qualified(self, layer: str, name: str) -> str:
         return f"{self.schema(layer)}.{name}"
 
+    def storage_locations(self) -> dict[str, str]:
+        """Where the catalog keeps each layer, by the name ``<layer>_location``."""
+        return {f"{layer}_location": self.spark.catalog.getDatabase(self.schema(layer)).locationUri.rstrip("/") for layer in LAYERS}
+
     def setup(self) -> None:
-        """Create the three layer schemas with their locations; a rerun changes nothing."""
+        """Create the three layer schemas with their locations; a rerun changes nothing.
+
+        A ValueError tells of a layer whose location lies inside another one's.
+        """
+        folders = sorted(f"{self.location(layer)}/" for layer in LAYERS)
+        for outer, inner in zip(folders, folders[1:]):
+            if inner.startswith(outer):
+                raise ValueError(f"{inner} lies inside {outer}: layers need storage of their own")
         for layer in LAYERS:
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS `{self.schema(layer)}` "

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brightlake.functions import json_kinds as J
 from brightlake.lake import Lake, read_table, run_lake, write_table
-from brightlake.plans.orders import order_latest
+from brightlake.plans.orders import normalise_order_rows, order_latest
 from brightlake.plans.sales import not_cancelled, sales_facts
 from brightlake.session import read_source
 
@@ -209,6 +209,35 @@ def net_revenue_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return net_revenue_daily(sales_facts(spark, source_dir), refund_clean(spark, source_dir))
 
 
+#: How far refunds may pass an order's value, as cents are rounded for each line.
+ROUNDING = "0.05"
+
+
+def match_refunds(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """One row per order with a refund due or paid, and the first ``finding`` that applies.
+
+    A refund is due for a returned order, and for a cancelled one that had been
+    paid.  ``unknown_order``: refunded, but not in ``orders``; ``missing``: due but
+    not paid; ``not_due``; ``excess``: above the order's value; else ``settled``.
+    """
+    paid = normalise_order_rows(orders).groupBy("order_id").agg(F.max(F.col("status").eqNullSafe("paid")).alias("was_paid"))
+    due = F.col("status").eqNullSafe("returned") | (F.col("status").eqNullSafe("cancelled") & F.col("was_paid"))
+    known = (order_latest(orders).select("order_id", "status", "goods_total").join(paid, "order_id")
+             .select("order_id", "status", "goods_total", due.alias("due")))
+    per_order = refunds.groupBy("order_id").agg(F.count(F.lit(1)).alias("refunds"), F.sum("amount").alias("refunded"))
+    rows = known.join(per_order, "order_id", "full").filter(F.col("due") | F.col("refunds").isNotNull())
+    finding = (F.when(F.col("due").isNull(), "unknown_order").when(F.col("refunds").isNull(), "missing").when(~F.col("due"), "not_due")
+               .when(F.col("refunded") > F.col("goods_total") + F.lit(ROUNDING).cast("decimal(4,2)"), "excess").otherwise("settled"))
+    return rows.select("order_id", "status", F.col("goods_total").cast("decimal(20,4)").alias("goods_total"),
+                       F.coalesce("refunds", F.lit(0)).cast("bigint").alias("refunds"),
+                       F.coalesce("refunded", F.lit(0)).cast("decimal(28,2)").alias("refunded"), finding.alias("finding"))
+
+
+def refund_order_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunds owed, paid without cause, too high or for unknown orders."""
+    return match_refunds(read_source(spark, source_dir, "shop_orders"), refund_clean(spark, source_dir))
+
+
 def refund_reasons_daily(refunds: DataFrame) -> DataFrame:
     """Per refund date and reason (trimmed, inner spaces collapsed, lower-cased): refunds, amount, known orders."""
     reason = F.lower(F.trim(F.regexp_replace(F.col("reason"), r"\s+", " ")))
