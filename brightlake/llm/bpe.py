@@ -139,7 +139,9 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
     ``ids`` packs a text's ids as little-endian unsigned 32-bit integers, and
     ``decoded`` holds the bytes that these ids stand for.  A null text has no
     ids, and no special tokens are used.  The rank file, about a megabyte, is
-    read where this is called and broadcast.
+    read where this is called and broadcast.  Every row gives one row, repeated
+    ones too, and an empty table gives none.  Other columns stay; those named
+    ``ids`` and ``decoded`` are replaced.
     """
     with open(rank_file, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -153,7 +155,10 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
 
     others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
-    return docs.select(*others, code(F.col(text)).alias("_coded")).select(*others, "_coded.ids", "_coded.decoded")
+    coded = "coded"
+    while coded in others:
+        coded += "_"
+    return docs.select(*others, code(F.col(text)).alias(coded)).select(*others, f"{coded}.ids", f"{coded}.decoded")
 
 
 def n_tokens(ids: Column) -> Column:

@@ -136,12 +136,14 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     Positions count code points, ends are exclusive.  Matches of one kind never
     overlap; runs of kind ``random`` are listed unless they overlap a span of
     another kind.  A null text has no spans.  The input's own columns stay, except
-    one named ``secret_spans``, which is replaced.
+    one named ``secret_spans``, which is replaced.  Every row gives one row, repeated
+    ones too, and an empty table gives none.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
+    # the input's columns travel as one, so that none can clash with a working column
+    rows = docs.select(F.struct("*").alias("row"))
+    whole = F.coalesce(F.col("row")[text], F.lit(""))
     kinds = [*FORMS, ("random", RUN, 0, 0)]
-    columns = docs.columns
-    strings = docs.select("*", *[F.regexp_extract_all(whole, F.lit(p), F.lit(0)).alias(f"_found_{k}") for k, p, _, _ in kinds])
+    strings = rows.select("*", *[F.regexp_extract_all(whole, F.lit(p), F.lit(0)).alias(f"_found_{k}") for k, p, _, _ in kinds])
     # texts are split only where a pattern occurs at all
     strings = strings.select("*", *[F.when(F.size(f"_found_{k}") > 0, F.split(whole, p, -1)).alias(f"_between_{k}") for k, p, _, _ in kinds],
                              F.when(F.size("_found_assign") > 0, F.regexp_extract_all(whole, F.lit(FORMS[0][1]), F.lit(2))).alias("_values"))
@@ -155,7 +157,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") ->
     spans = spans.withColumn("_known", known).withColumn("_random", F.when(
         F.size("_spans_random") > 0, _keep(F.col("_spans_random"), likely)).otherwise(F.col("_spans_random")))
     fresh = F.filter("_random", lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return spans.select(*[c for c in columns if c != "secret_spans"], F.array_sort(F.concat("_known", fresh)).alias("secret_spans"))
+    found = spans.select("row", F.array_sort(F.concat("_known", fresh)).alias("found"))
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secret_spans"], F.col("found").alias("secret_spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -57,6 +57,8 @@ def test_whole_tables(spark, sf01, odd, other):
 
 
 def test_clashing_columns_and_empty_table(spark):
-    df = spark.createDataFrame([("é", 1, "x", None), (None, 2, "y", None), ("é", 1, "x", None)], "text string, ids int, decoded string, doc_id long")
+    df = spark.createDataFrame([("é", 1, "x", None, 7), (None, 2, "y", None, 7), ("é", 1, "x", None, 7)],
+                               "text string, ids int, decoded string, doc_id long, coded int")
+    assert {r.coded for r in encode_documents(df, FILE).collect()} == {7}
     assert sorted(bytes(r.decoded) for r in encode_documents(df, FILE).collect()) == [b"", "é".encode(), "é".encode()]
     assert encode_documents(df.limit(0), FILE).collect() == []

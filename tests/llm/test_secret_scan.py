@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import math
 import random
 import re
 import string
@@ -7,7 +8,7 @@ import string
 from pyspark.sql import functions as F
 
 from brightlake.llm.secret_scan import (
-    MIN_RATIO, MIN_RATIO_PER_CHARACTER, find_secrets, find_secrets_job, labelled_strings, masked, train,
+    ALPHABET, MIN_RATIO, MIN_RATIO_PER_CHARACTER, find_secrets, find_secrets_job, labelled_strings, masked, train,
 )
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -74,3 +75,32 @@ def test_keys_of_letters_alone(spark, sf01):
     df = spark.createDataFrame([(t, f"see {t} here") for t in keys + names], "run string, text string")
     found = {r.run for r in find_secrets(df, model).filter("size(secret_spans) > 0").collect()}
     assert len(found & set(keys)) > 0.98 * len(keys) and not found & set(names), found & set(names)
+
+
+def test_ratio_against_plain_counts(spark):
+    # strings made up for the test
+    samples = [("x9Qz0x9", True), ("zQ9?x", True), ("user_name", False), ("name", False), ("name", False), ("a", True), ("", False), (None, True)]
+    model = train(spark.createDataFrame(samples, "text string, is_random boolean"))
+    letters = [*ALPHABET, None]
+    known = lambda text: [c if c in ALPHABET else None for c in text]
+
+    def log_likelihood(text, is_random):
+        pairs = [p for t, label in samples if t and label == is_random for p in zip(known(t), known(t)[1:])]
+        return sum(math.log((pairs.count((a, b)) + 1) / (sum(x == a for x, _ in pairs) + len(letters))) for a, b in zip(known(text), known(text)[1:]))
+
+    texts = ["x9Qz", "username", "na?me", "z", "", "?"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(model.ratio(F.col("t"))).collect()
+    for text, (ratio,) in zip(texts, got):
+        assert math.isclose(ratio, log_likelihood(text, True) - log_likelihood(text, False), abs_tol=1e-9)
+
+
+def test_clashing_columns_and_empty_table(spark):
+    model = train(spark.createDataFrame([("x9Qz0x9", True), ("name", False)], "text string, is_random boolean"))
+    names = ["text", "_known", "_values", "_found_hex", "row", "secret_spans"]
+    # a made-up password
+    docs = spark.createDataFrame([("password: hunter22", 1, 2, 3, 4, 5)] * 2 + [(None, 1, 2, 3, 4, 5)], names)
+    found = find_secrets(docs, model)
+    assert found.columns == names
+    assert sorted((r.text or "", *tuple(r)[1:5], len(r.secret_spans)) for r in found.collect()) == [
+        ("", 1, 2, 3, 4, 0), *[("password: hunter22", 1, 2, 3, 4, 1)] * 2]
+    assert find_secrets(docs.limit(0), model).collect() == []
