@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brightlake.operators.ordered import BUCKET, previous_value, running_last, running_sum, with_bucket
+from brightlake.operators.ordered import BUCKET, with_bucket
 
 GAP_SECONDS = 30 * 60
 # one bucket per UTC hour keeps the busiest device's timeline spread over many tasks
@@ -21,14 +21,28 @@ def sessionize(events: DataFrame, key: str = "anonymous_id", gap_seconds: int =
     may cross midnight and bucket edges.  Returns the input columns plus
     ``session_number`` and ``session_start``.
     """
-    order = ["ts", "event_id"]
-    e = with_bucket(events, "ts", bucket_seconds)
-    e = previous_value(e, key, order, "ts", "_prev_ts")
-    starts = F.col("_prev_ts").isNull() | (
-        (F.unix_micros("ts") - F.unix_micros("_prev_ts")) > F.lit(gap_seconds * 1_000_000))
-    e = e.withColumn("_is_start", starts.cast("int"))
-    e = running_sum(e, key, order, "_is_start", "session_number")
-    e = e.withColumn("_start_ts", F.when(F.col("_is_start") == 1, F.col("ts")))
-    e = running_last(e, key, order, "_start_ts", "session_start")
-    return (e.withColumn("session_number", F.col("session_number").cast("int"))
-            .drop("_prev_ts", "_is_start", "_start_ts", BUCKET))
+    def opens(ts: str, previous: str) -> Column:
+        return F.unix_micros(ts) - F.unix_micros(previous) > F.lit(gap_seconds * 1_000_000)
+
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy("ts", "event_id")
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # whether a bucket's first event opens a session depends on the buckets before it, so it has no _start yet
+    e = (with_bucket(events, "ts", bucket_seconds).withColumn("_previous", F.lag("ts").over(in_bucket))
+         .withColumn("_start", F.when(opens("ts", "_previous"), F.col("ts"))))
+
+    by_bucket = Window.partitionBy(key).orderBy(BUCKET)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (e.groupBy(key, BUCKET)
+               .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count("_start").alias("_starts"), F.max("_start").alias("_latest"))
+               .withColumn("_before", F.lag("_last").over(by_bucket))
+               .withColumn("_opened", F.when(F.col("_before").isNull() | opens("_first", "_before"), F.col("_first")))
+               .withColumn("_sessions", F.col("_starts") + F.col("_opened").isNotNull().cast("int"))
+               .select(key, BUCKET,
+                       (F.coalesce(F.sum("_sessions").over(earlier), F.lit(0)) + F.col("_opened").isNotNull().cast("int")).alias("_number"),
+                       F.coalesce("_opened", F.last(F.coalesce("_latest", "_opened"), ignorenulls=True).over(earlier)).alias("_carried")))
+    return (e.withColumn("session_number", F.count("_start").over(so_far))
+            .withColumn("session_start", F.last("_start", ignorenulls=True).over(so_far))
+            .join(buckets, [key, BUCKET], "left")
+            .withColumn("session_number", (F.col("session_number") + F.col("_number")).cast("int"))
+            .withColumn("session_start", F.coalesce("session_start", "_carried"))
+            .drop("_previous", "_start", "_number", "_carried", BUCKET))

@@ -20,7 +20,7 @@ from brightlake.operators.ranking import rank_values
 from brightlake.plans.sales import per_order, sales_facts
 from brightlake.plans.silver import silver_events
 from brightlake.plans.visits import sessionize
-from brightlake.session import read_source
+from brightlake.session import read_source, stored
 
 SEED = 7
 AS_OF = "2026-03-31"
@@ -166,7 +166,7 @@ def purchase_propensity(events: DataFrame, holdout_from: str = HOLDOUT_FROM) ->
 
     Later visits are scored without being seen in training (``split`` = 'holdout').
     """
-    visits = open_session_features(events).withColumn(
+    visits = stored(open_session_features(events), "visits").withColumn(
         "split", F.when(F.col("started_at") < F.to_timestamp(F.lit(holdout_from)), "train").otherwise("holdout"))
     model = _classifier(SESSION_FEATURES).fit(visits.filter(F.col("split") == "train"))
     return model.transform(visits).select(
@@ -175,7 +175,8 @@ def purchase_propensity(events: DataFrame, holdout_from: str = HOLDOUT_FROM) ->
 
 
 def purchase_propensity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return purchase_propensity(silver_events(spark, source_dir))
+    columns = ["anonymous_id", "ts", "event_id", "event_type", "user_id", "utm_source", "device_type"]
+    return purchase_propensity(stored(silver_events(spark, source_dir).select(*columns), "propensity"))
 
 
 # implicit-feedback weight of each interaction kind
