@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brightlake.operators.ordered import previous_value, with_bucket
 from brightlake.operators.sessions import BUCKET_SECONDS, sessionize
 from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
-from brightlake.session import shared_root
+from brightlake.session import shared_root, stored
 
 
 def sessionize_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,14 +93,13 @@ def navigation_transitions(sessioned: DataFrame) -> DataFrame:
     t = next_in_session(sessioned, "event_type", "_next")
     pairs = (t.select(F.col("event_type").alias("from_type"), F.coalesce("_next", F.lit("exit")).alias("to_type"))
              .groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("transitions")))
-    totals = pairs.groupBy("from_type").agg(F.sum("transitions").alias("_all"))
-    return (pairs.join(totals, "from_type")
-            .select("from_type", "to_type", F.col("transitions").cast("bigint"),
-                    (F.col("transitions") / F.col("_all")).alias("share")))
+    total = F.sum("transitions").over(Window.partitionBy("from_type"))  # of a few rows, one for each pair of types
+    return pairs.select("from_type", "to_type", F.col("transitions").cast("bigint"), (F.col("transitions") / total).alias("share"))
 
 
 def navigation_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return navigation_transitions(sessionize(silver_events(spark, source_dir)))
+    events = stored(silver_events(spark, source_dir).select("anonymous_id", "ts", "event_id", "event_type"), "navigation")
+    return navigation_transitions(sessionize(events))
 
 
 def session_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -6,10 +6,11 @@ import os
 import pytest
 
 from brightlake.operators.sessions import sessionize
-from brightlake.plans import models
+from brightlake.plans import models, visits
 
 JOBS = [
     models.purchase_propensity_job,
+    visits.navigation_transitions_job,
 ]
 
 
