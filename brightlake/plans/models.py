@@ -74,9 +74,9 @@ def customer_segments(features: DataFrame, k: int = 4) -> DataFrame:
 
 
 def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customer_segments(shopper_features(read_source(spark, source_dir, "shoppers"),
-                                              sales_facts(spark, source_dir), silver_events(spark, source_dir),
-                                              AS_OF))
+    features = shopper_features(read_source(spark, source_dir, "shoppers"), sales_facts(spark, source_dir),
+                                silver_events(spark, source_dir), AS_OF)
+    return customer_segments(stored(features, "segments"))
 
 
 #: Days of history that describe a shopper, and days ahead that the churn risk covers.

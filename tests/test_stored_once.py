@@ -11,6 +11,7 @@ from brightlake.plans import models, visits
 JOBS = [
     models.purchase_propensity_job,
     visits.navigation_transitions_job,
+    models.customer_segments_job,
 ]
 
 
