@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brightlake.operators.ordered import running_last, with_bucket
 from brightlake.plans.silver import SILVER_EVENTS_SQL, silver_events
+from brightlake.session import stored
 
 
 def user_days(events: DataFrame) -> DataFrame:
@@ -173,7 +174,8 @@ def last_touch_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS
 
 
 def last_touch_attribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return last_touch_attribution(silver_events(spark, source_dir))
+    columns = ["anonymous_id", "ts", "event_id", "event_type", "user_id", "value", "utm_source", "utm_campaign"]
+    return last_touch_attribution(stored(silver_events(spark, source_dir).select(*columns), "attribution"))
 
 
 # Per day: active users, first-time users and returning users.

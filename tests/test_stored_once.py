@@ -6,12 +6,13 @@ import os
 import pytest
 
 from brightlake.operators.sessions import sessionize
-from brightlake.plans import models, visits
+from brightlake.plans import models, users, visits
 
 JOBS = [
     models.purchase_propensity_job,
     visits.navigation_transitions_job,
     models.customer_segments_job,
+    users.last_touch_attribution_job,
 ]
 
 
