@@ -18,7 +18,7 @@ from brightlake.operators.validate import click_rules, with_reasons
 from brightlake.plans.orders import order_latest
 from brightlake.plans.refunds import refund_clean
 from brightlake.plans.silver import CLICK_CHECKED_SQL, bronze_clicks, checked_clicks, silver_events, write_silver
-from brightlake.session import read_source
+from brightlake.session import read_source, stored
 
 
 def _checked(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def orphan_references(events: DataFrame, latest: DataFrame, refunds: DataFrame,
 
 
 def orphan_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orphan_references(silver_events(spark, source_dir),
+    return orphan_references(stored(silver_events(spark, source_dir).select("user_id", "product_id", "order_id"), "references"),
                              order_latest(read_source(spark, source_dir, "shop_orders")),
                              refund_clean(spark, source_dir),
                              read_source(spark, source_dir, "shoppers"), read_source(spark, source_dir, "products"))

@@ -6,13 +6,14 @@ import os
 import pytest
 
 from brightlake.operators.sessions import sessionize
-from brightlake.plans import models, users, visits
+from brightlake.plans import audits, models, users, visits
 
 JOBS = [
     models.purchase_propensity_job,
     visits.navigation_transitions_job,
     models.customer_segments_job,
     users.last_touch_attribution_job,
+    audits.orphan_references_job,
 ]
 
 
