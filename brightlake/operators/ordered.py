@@ -4,8 +4,8 @@ A window ``partitionBy(key).orderBy(ts)`` puts every row of a key in one
 task; a device that sends a tenth of all traffic would then be one tenth of
 the job in a single task.  These helpers split each key's timeline into
 time buckets, scan every (key, bucket) on its own, and carry what a scan
-needs from earlier buckets (the previous value, a running count, the last
-non-null value) through a small per-(key, bucket) summary whose own window
+needs from earlier buckets (the previous value, the last non-null
+value) through a small per-(key, bucket) summary whose own window
 holds one row per bucket.
 """
 
@@ -45,18 +45,6 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], col: str, out:
             .drop("_carried", "_first"))
 
 
-def running_sum(df: DataFrame, key: str, order: Sequence[str], col: str, out: str) -> DataFrame:
-    """``out`` = sum of ``col`` over the key's rows up to and including this one."""
-    w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = df.groupBy(key, BUCKET).agg(F.sum(col).alias("_bucket_total"))
-    wb = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_base", F.coalesce(F.sum("_bucket_total").over(wb), F.lit(0))).drop("_bucket_total")
-    return (df.withColumn(out, F.sum(col).over(w))
-            .join(totals, [key, BUCKET], "left")
-            .withColumn(out, F.col(out) + F.col("_base"))
-            .drop("_base"))
-
-
 def running_last(df: DataFrame, key: str, order: Sequence[str], col: str, out: str) -> DataFrame:
     """``out`` = the last non-null ``col`` of the key up to and including this row."""
     w = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
