@@ -20,8 +20,9 @@ def enrich(facts: DataFrame, dim: DataFrame, on: str, columns: Sequence[str], ma
     d = dim.select(F.col(on), *columns, F.lit(True).alias("_found"))
     keys = [on]
     if spread_by:
-        facts = facts.withColumn("_spread", F.when(F.col(on).isNull(), F.col(spread_by)).otherwise(F.lit(0).cast("bigint")))
-        d = d.withColumn("_spread", F.lit(0).cast("bigint"))
+        facts = facts.withColumn("_spread", F.when(F.col(on).isNull(), F.col(spread_by)).otherwise(F.lit(0)).cast("bigint"))
+        # a constant would not do here: Spark takes it out of the join's keys, and then shuffles by ``on`` alone
+        d = d.withColumn("_spread", F.explode(F.array(F.lit(0).cast("bigint"))))
         keys.append("_spread")
     return (facts.join(d, keys, "left").drop("_spread")
             .withColumn(matched, F.coalesce(F.col("_found"), F.lit(False)))
