@@ -77,3 +77,10 @@ def test_layers_in_folders_of_their_own(spark):
         path = write_table(lake, spark.range(n + 1), layer, "t")
         assert path == f"{root}/{'abc'[n]}/dev/{layer}/t"
         assert read_table(lake, layer, "t").count() == spark.read.parquet(path).agg(F.count("id")).first()[0] == n + 1
+
+
+def test_each_field_is_taken_out_of_a_body_once(spark, capsys):
+    parse_clicks(bronze_of(spark, [b"{}"])).explain()
+    plan = capsys.readouterr().out
+    fields = ["event_id", "event_type", "ts", "user_id", "value", "anonymous_id", "product_id", "device.type"]
+    assert [plan.count(f"$.{field},") for field in fields] == [1] * len(fields)
