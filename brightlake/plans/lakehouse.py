@@ -112,6 +112,15 @@ def daily_run(lake: Lake, messages: DataFrame, day: str, group: str = BRONZE_GRO
     write_table(lake, commits, "bronze", "consumer_offsets", mode="append")
 
 
+def without_users(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` but those of the user ids ``ids``.
+
+    Rows without a user stay out of the join: a shuffle by user would send them all to one task.
+    """
+    known = rows.filter(F.col("user_id").isNotNull()).join(ids, "user_id", "left_anti")
+    return rows.filter(F.col("user_id").isNull()).unionByName(known)
+
+
 def erase_users(lake: Lake, erased: DataFrame,
                 tables: Sequence[tuple[str, str, str]]) -> tuple[DataFrame, dict[tuple[str, str, str], list[date]]]:
     """Remove the rows of ``erased`` user ids from each (layer, table, date column).
@@ -135,8 +144,7 @@ def erase_users(lake: Lake, erased: DataFrame,
     for (layer, name, date_col), dates in hits.items():
         if not dates:
             continue
-        kept = (read_table(lake, layer, name).filter(F.col(date_col).isin(dates))
-                .join(ids, "user_id", "left_anti"))
+        kept = without_users(read_table(lake, layer, name).filter(F.col(date_col).isin(dates)), ids)
         replace_dates(lake, kept.checkpoint(), layer, name, date_col, dates)
     return read_table(lake, "gold", "erasure_report"), hits
 

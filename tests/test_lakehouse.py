@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from brightlake.lake import read_table, write_table
-from brightlake.plans.lakehouse import backfill_gold, erase_users, fresh_lake, gold_table, inventory
+from brightlake.plans.lakehouse import backfill_gold, erase_users, fresh_lake, gold_table, inventory, without_users
 from brightlake.plans.traffic import daily_kpis
 
 D1, D2, D3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
@@ -59,3 +59,19 @@ def test_backfill_removes_gold_rows_without_events(spark):
     for _ in range(2):
         backfill_gold(lake, "2026-03-01", "2026-03-02")
         assert sorted(r.event_date for r in gold_table(lake).collect()) == [D1, D3]
+
+
+def test_rows_without_a_user_do_not_meet_in_one_task(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    rows = spark.range(0, 1000, 1, 4).select(F.col("id").alias("event_id"), F.when(F.col("id") % 2 == 0, F.col("id")).alias("user_id"))
+    ids = spark.range(10).select(F.col("id").alias("user_id"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = without_users(rows, ids).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.event_id for r in got) == [i for i in range(1000) if i % 2 or i >= 10]
+    assert len({r.task for r in got if r.user_id is None}) == 4
