@@ -1,9 +1,10 @@
 """Licence notices in texts, by family.
 
-Every line is classified by multinomial logistic regression over its words and
-pairs of words.  The classes are the licence families and ordinary text.  Where
-no family is probable enough, by a limit that few ordinary lines of a held-out
-sample pass, the line is of no known family.  A family that is found is
+Every line is classified by multinomial logistic regression over the words and
+pairs of words that it shares with notices.  The classes are the licence families
+and ordinary text, which is learned from all lines of all texts.  Where no family
+is probable enough, by a limit that few of these ordinary lines pass, the line is
+of no known family.  A family that is found is
 confirmed if the line, read on from the lines before it and into those after
 it, holds enough of one of its notices: notices are often wrapped.
 """
@@ -11,6 +12,7 @@ it, holds enough of one of its notices: notices are often wrapped.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -20,7 +22,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brightlake.llm.sampling import sample_texts
 from brightlake.session import read_source
 
 ORDINARY = "none"
@@ -80,13 +81,17 @@ NOTICES = {
     ],
 }
 _FAMILIES = [ORDINARY, *NOTICES]
+_SPLIT_NOTICES = [re.findall(r"(?:[^\W_]|-)+", n.lower()) for known in NOTICES.values() for n in known]
+#: The words of all notices, and their pairs of neighbouring words.
+_NOTICE_WORDS = sorted({w for words in _SPLIT_NOTICES for w in words})
+_NOTICE_PAIRS = sorted({f"{a} {b}" for words in _SPLIT_NOTICES for a, b in zip(words, words[1:])})
 
 #: Hashed words and pairs of words.
 FEATURES = 1 << 14
 #: Copies of each notice that are made for training, each without a tenth of its words.
 COPIES = 30
-#: Texts whose lines train and calibrate the class of ordinary text.
-SAMPLE_TEXTS = 1000
+#: Weight of all ordinary lines together, however many there are, in relation to that of all copies.
+ORDINARY_WEIGHT = 5
 #: Ordinary lines that may pass the limit for a family.
 FALSE_SHARE = 0.001
 #: Share of a notice's pairs of words that confirms its family.
@@ -104,15 +109,23 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}-]+"), "")
 
 
-def _pairs(words: Column, join: Callable[[Column, Column], Column] = lambda a, b: F.concat_ws(" ", a, b)) -> Column:
+def _pairs(words: Column) -> Column:
     # two shifted lists: a lambda that looks words up by number would split a long line again for each of them
     others = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others), join)
+    return F.zip_with(F.slice(words, 1, others), F.slice(words, 2, others), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _terms(words: Column) -> Column:
-    """Hashes of the words and of the pairs of words."""
-    return F.concat(F.transform(words, lambda w: F.hash(w)), _pairs(words, lambda a, b: F.hash(a, b)))
+    """Hashes of the words and of the pairs of words that some notice holds, each once and in order."""
+    placed = F.transform(words, lambda w, i: F.when(w.isin(_NOTICE_WORDS), F.struct(w.alias("word"), i.alias("at"))))
+
+    def hashes(known: Column) -> Column:
+        pair = lambda x, y: F.when(y["at"] == x["at"] + 1, F.concat_ws(" ", x["word"], y["word"]))
+        pairs = F.filter(F.transform(known, lambda x, k: pair(x, F.get(known, k + 1))), lambda p: p.isin(_NOTICE_PAIRS))
+        both = F.concat(F.transform(known, lambda x: x["word"]), pairs)
+        return F.sort_array(F.array_distinct(F.transform(both, lambda term: F.hash(term))))
+
+    return _bind(F.filter(placed, lambda x: x.isNotNull()), hashes)
 
 
 def _with_words(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -121,12 +134,14 @@ def _with_words(lines: DataFrame, line: str = "line") -> DataFrame:
     return words.withColumn("pairs", _pairs(F.col("words")))
 
 
-def _overlap(notices: list[str], pairs: Column, spark: SparkSession, own: Column | None = None) -> Column:
-    """The largest share of one notice's pairs of words that occur among ``pairs``.
+def _overlap(notices: list[str], pairs: Column, spark: SparkSession, own: Column | None = None, hashed: bool = False) -> Column:
+    """The largest share of one notice's pairs of words that occur among ``pairs``, which may be ``hashed``.
 
     With ``own``, only of notices that have a pair there too.
     """
-    known = spark.createDataFrame([(n,) for n in notices], "notice string").select(_pairs(_words(F.col("notice"))))
+    known = _pairs(_words(F.col("notice")))
+    known = spark.createDataFrame([(n,) for n in notices], "notice string").select(
+        F.transform(known, lambda pair: F.hash(pair)) if hashed else known)
     listed = [p for (p,) in known.collect()]
     shares = [F.size(F.array_intersect(pairs, F.lit(p))) / len(set(p)) for p in listed]
     if own is not None:
@@ -135,8 +150,8 @@ def _overlap(notices: list[str], pairs: Column, spark: SparkSession, own: Column
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("_terms", _terms(F.col("words")))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_features").transform(rows).drop("_terms")
+    """``rows`` with a vector of their ``_terms``."""
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_features").transform(rows)
 
 
 @dataclass(frozen=True)
@@ -165,7 +180,10 @@ class LicenceModel:
         return lambda line: _bind(_words(line), total) >= least
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (words, pairs) with ``family``, the most probable one of all licences, and its ``probability``."""
+        """``rows`` (words) with ``family``, the most probable one of all licences, and its ``probability``."""
+        return self._of_terms(rows.withColumn("_terms", _terms(F.col("words")))).drop("_terms")
+
+    def _of_terms(self, rows: DataFrame) -> DataFrame:
         scored = self.classifier.transform(_with_features(rows))
         known = F.slice(vector_to_array("probability"), 2, len(NOTICES))
         best = F.array_max(F.transform(known, lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
@@ -175,22 +193,27 @@ class LicenceModel:
 
 
 def train(docs: DataFrame, text: str = "text") -> LicenceModel:
-    """Fit the classifier to the notices and to a bounded sample of lines of ``docs`` that hold none of them."""
+    """Fit the classifier to the notices and to all lines of ``docs`` that hold none of them.
+
+    Lines with the same terms are counted, and learned as one row of that weight.
+    """
     spark = docs.sparkSession
     notices = spark.createDataFrame([(float(_FAMILIES.index(f)), n) for f, known in NOTICES.items() for n in known], "label double, text string")
     copies = notices.select("label", "text", F.explode(F.sequence(F.lit(1), F.lit(COPIES))).alias("copy"))
     kept = F.filter(_words(F.col("text")), lambda w, i: (F.col("copy") == 1) | (F.pmod(F.xxhash64(w, i, "copy"), F.lit(10)) > 0))
-    copies = copies.select("label", kept.alias("words")).withColumn("pairs", _pairs(F.col("words")))
+    copies = copies.select("label", _terms(kept).alias("_terms"), F.lit(1.0).alias("weight"))
     every = [n for known in NOTICES.values() for n in known]
-    ordinary = _with_words(sample_texts(docs, SAMPLE_TEXTS, text).select(F.explode(F.split("text", "\n")).alias("line")))
-    ordinary = (ordinary.filter(_overlap(every, F.col("pairs"), spark) < CONFIRMING_SHARE / 2)
-                .select(F.lit(0.0).alias("label"), "words", "pairs").checkpoint())
-    held_out = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
-    rows = _with_features(copies.unionByName(ordinary.filter(~held_out)))
-    fitted = LogisticRegression(featuresCol="_features", regParam=1e-3, maxIter=60, family="multinomial",
+    lines = docs.select(F.explode(F.split(F.col(text), "\n")).alias("line")).filter(F.col("line").rlike(r"[\p{L}\p{N}-]"))
+    ordinary = (lines.groupBy(_terms(_words(F.col("line"))).alias("_terms")).agg(F.count(F.lit(1)).alias("lines"))
+                .filter(_overlap(every, F.col("_terms"), spark, hashed=True) < CONFIRMING_SHARE / 2).checkpoint())
+    total = ordinary.agg(F.sum("lines")).first()[0] or 1
+    weight = F.col("lines") * (ORDINARY_WEIGHT * COPIES * len(every) / total)
+    rows = _with_features(copies.unionByName(ordinary.select(F.lit(0.0).alias("label"), "_terms", weight.alias("weight"))))
+    fitted = LogisticRegression(featuresCol="_features", weightCol="weight", regParam=1e-3, maxIter=60, family="multinomial",
                                 probabilityCol="probability").fit(rows)
-    highest = LicenceModel(fitted, 0.0).probabilities(ordinary.filter(held_out)).agg(
-        F.percentile_approx("probability", 1 - FALSE_SHARE, 10_000)).first()[0]
+    # in steps, so that no more than 10,001 values are told apart however many lines there are
+    steps = F.floor(F.col("probability") * 10_000) / 10_000
+    highest = LicenceModel(fitted, 0.0)._of_terms(ordinary).agg(F.percentile(steps, 1 - FALSE_SHARE, F.col("lines"))).first()[0]
     return LicenceModel(fitted, max(highest or 0.0, 0.5))
 
 

@@ -81,3 +81,11 @@ def test_one_very_long_line_and_clashing_columns(spark):
                                "_line int, text string, words string")
     got = find_licences(df, train(df)).filter("confirmed").collect()
     assert [(r._line, r.words, r.paragraph, r.family) for r in got] == [(2, "b", 1, "mit")]
+
+
+def test_ordinary_lines_of_every_text_are_learned(spark):
+    """Made-up texts: one of 3,001 holds most of the lines, which share words with notices but are none."""
+    texts = [f"The bridge was closed on day {i}." for i in range(3000)]
+    texts.append("\n".join(f"The creative commons met in room {i}." for i in range(6000)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert find_licences(df, train(df)).count() == 0
