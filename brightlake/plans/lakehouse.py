@@ -131,21 +131,29 @@ def erase_users(lake: Lake, erased: DataFrame,
     holds no others ends up empty.  The report (one row per erased user, one count column per
     table) is written before anything is removed.
     """
-    ids = erased.select("user_id").distinct()
-    report = ids
-    hits = {}
-    for layer, name, date_col in tables:
-        rows = read_table(lake, layer, name).join(ids, "user_id", "left_semi")
-        counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias(f"{name}_removed"))
-        report = report.join(counts, "user_id", "left")
-        hits[(layer, name, date_col)] = _dates(rows, date_col)
-    report = report.fillna(0)
-    write_table(lake, report, "gold", "erasure_report")
-    for (layer, name, date_col), dates in hits.items():
-        if not dates:
-            continue
-        kept = without_users(read_table(lake, layer, name).filter(F.col(date_col).isin(dates)), ids)
-        replace_dates(lake, kept.checkpoint(), layer, name, date_col, dates)
+    ids = erased.select("user_id").distinct().persist()
+    cached = [ids]
+    try:
+        ids.count()  # once they are cached, Spark knows how few they are when it plans the joins with them
+        report = ids
+        hits = {}
+        for layer, name, date_col in tables:
+            rows = read_table(lake, layer, name).join(ids, "user_id", "left_semi")
+            found = rows.groupBy("user_id", date_col).agg(F.count(F.lit(1)).alias("_rows")).persist()
+            cached.append(found)
+            hits[(layer, name, date_col)] = _dates(found, date_col)
+            counts = found.groupBy("user_id").agg(F.sum("_rows").alias(f"{name}_removed"))
+            report = report.join(counts, "user_id", "left")
+        report = report.fillna(0)
+        write_table(lake, report, "gold", "erasure_report")
+        for (layer, name, date_col), dates in hits.items():
+            if not dates:
+                continue
+            kept = without_users(read_table(lake, layer, name).filter(F.col(date_col).isin(dates)), ids)
+            replace_dates(lake, kept.checkpoint(), layer, name, date_col, dates)
+    finally:
+        for df in cached:
+            df.unpersist()
     return read_table(lake, "gold", "erasure_report"), hits
 
 
@@ -205,6 +213,6 @@ def gdpr_erasure_job(spark: SparkSession, source_dir: str) -> DataFrame:
     report, hits = erase_users(lake, erased, [events_table, ("silver", "sales", "order_date")])
     if hits[events_table]:
         events = read_table(lake, "silver", "click_events").filter(F.col("event_date").isin(hits[events_table]))
-        replace_dates(lake, daily_kpis(events), "gold", "daily_kpis", "event_date", hits[events_table])
+        replace_dates(lake, daily_kpis(events).checkpoint(), "gold", "daily_kpis", "event_date", hits[events_table])
     return report.select("user_id", F.col("click_events_removed").cast("bigint").alias("events_removed"),
                          F.col("sales_removed").cast("bigint").alias("lines_removed"))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from brightlake.lake import read_table, write_table
+from brightlake.plans import lakehouse
 from brightlake.plans.lakehouse import backfill_gold, erase_users, fresh_lake, gold_table, inventory, without_users
 from brightlake.plans.traffic import daily_kpis
 
@@ -24,6 +25,27 @@ def test_erasure_removes_only_erased_users(spark):
     assert left == [(10, 1), (11, 1), (22, None), (30, 3)]
 
 
+def test_a_few_erased_users_do_not_make_spark_shuffle_the_table(spark, monkeypatch):
+    """Repeated and null ids erase nothing more, and a null id is reported as 0; rows without a date are counted, and stay."""
+    plans = []
+
+    def noted(rows, ids):
+        kept = without_users(rows, ids)
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(lakehouse, "without_users", noted)
+    lake = fresh_lake(spark, "dev")
+    rows = [(1, 10, D1), (2, 20, D1), (2, 21, D1), (None, 22, D1), (2, 23, None), (2, 24, D2)]
+    write_table(lake, spark.createDataFrame(rows, "user_id BIGINT, event_id BIGINT, event_date DATE"),
+                "silver", "click_events", partition_by=["event_date"])
+    erased = spark.createDataFrame([(2,), (2,), (None,), (9,)], "user_id BIGINT")
+    report, _ = erase_users(lake, erased, [("silver", "click_events", "event_date")])
+    assert {r.user_id: r.click_events_removed for r in report.collect()} == {2: 4, 0: 0, 9: 0}
+    assert sorted(r.event_id for r in read_table(lake, "silver", "click_events").collect()) == [10, 22, 23]
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 def test_inventory_counts_rows_and_nulls(spark):
     lake = fresh_lake(spark, "dev")
     df = spark.createDataFrame([(1, None), (2, "a"), (None, None)], "a BIGINT, b STRING")
