layer_reconcile: compare stored positions once and parse missing messages without shuffling bronze

Symptom: The comparison of all bronze positions with silver and quarantine ran twice, once to find the missing positions and once for the totals. All raw bodies were shuffled to pick out the few missing messages.
Evidence: In the event log of a run over 967,576 messages, that shuffle moved 96 MB for 18,408 missing positions, and the full outer join appeared in two jobs.
Fix: The comparison runs once and stores only the positions that the two sides hold unequally often; the totals come from these and the number of bronze rows. Spark knows the size of the stored positions, so it broadcasts a small set and shuffles a large one.
Effect: at 1 GB of input CPU 1044 -> 1006 s, shuffle 3.45 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.62 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4832 -> 3812 s, shuffle 20.78 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 23.02 -> 21.71 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1162 -> 908 s, shuffle 3.45 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.62 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -117,24 +117,28 @@ def reconcile(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) -> Da
     """Bronze positions against silver plus quarantine positions, as multisets, in one row.
 
     Both sides are counted per (partition, offset) and full-outer joined, so
-    a position is compared once however often it occurs.  ``duplicates_dropped``
-    counts missing positions whose valid event id sits in silver elsewhere;
-    only the messages at missing positions are parsed for it.
+    a position is compared once however often it occurs.  Only positions that
+    the sides hold unequally often are stored; all other bronze rows are matched.
+    ``duplicates_dropped`` counts missing positions whose valid event id sits in
+    silver elsewhere; only the messages at missing positions are parsed for it.
     """
     key = ["topic_partition", "topic_offset"]
     src = bronze.groupBy(*key).agg(F.count(F.lit(1)).alias("_s"))
     tgt = silver.select(*key).unionByName(quarantine.select(*key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_t"))
     both = src.join(tgt, key, "full").fillna(0, ["_s", "_t"])
+    uneven = stored(both.filter(F.col("_s") != F.col("_t")), "reconcile-uneven")
     kept = silver.select("event_id", F.col("topic_partition").alias("_sp"), F.col("topic_offset").alias("_so"))
-    missing = both.filter(F.col("_s") > F.col("_t")).select(*key)
-    valid = checked_clicks(bronze.join(missing, key, "left_semi")).checkpoint().filter("valid")
+    missing = uneven.filter(F.col("_s") > F.col("_t")).select(*key)
+    checked = checked_clicks(bronze.join(missing, key, "left_semi")).select(*key, "event_id", "valid")
+    valid = stored(checked, "reconcile-missing").filter("valid")
     redelivered = (valid.select(*key, "event_id").dropDuplicates(key)
                    .join(kept, "event_id")
                    .filter((F.col("_sp") != F.col("topic_partition")) | (F.col("_so") != F.col("topic_offset")))
                    .select(*key).distinct().withColumn("_dup", F.lit(True)))
     short = F.greatest(F.col("_s") - F.col("_t"), F.lit(0))
-    totals = both.join(redelivered, key, "left").agg(
-        F.sum("_s").alias("bronze_rows"), F.sum(F.least("_s", "_t")).alias("matched"),
+    bronze_rows = F.lit(bronze.count())
+    totals = uneven.join(redelivered, key, "left").agg(
+        bronze_rows.alias("bronze_rows"), (bronze_rows - F.coalesce(F.sum(short), F.lit(0))).alias("matched"),
         F.sum(short).alias("missing"),
         F.sum(F.greatest(F.col("_t") - F.col("_s"), F.lit(0))).alias("unexpected"),
         F.sum(F.when(F.col("_dup"), short)).alias("duplicates_dropped"))

@@ -64,6 +64,20 @@ def test_every_message_is_stored_once_and_a_rerun_changes_nothing(spark):
     assert tuple(reconcile(bronze, lost, bad).first()) == (7, 4, 3, 0, 1)
 
 
+def test_stored_positions_are_counted_once(spark):
+    """Made-up tables with repeated, unknown and null positions: a null position matches nothing."""
+    row = lambda n: (0, n, NOON, message(7))
+    bronze = spark.createDataFrame([row(1), row(1), row(1), row(2), row(3), row(None)], BRONZE)
+    silver = spark.createDataFrame([(7, 0, 1), (7, 0, 3), (7, 0, 3), (8, 0, None)], "event_id BIGINT, topic_partition INT, topic_offset BIGINT")
+    bad = silver.select("topic_partition", F.lit(9).cast("bigint").alias("topic_offset")).limit(1)
+    got = reconcile(bronze, silver, bad)
+    assert tuple(got.first()) == (6, 2, 4, 3, 3)
+    # the comparison of all positions isn't part of the last step
+    assert "FullOuter" not in got._jdf.queryExecution().optimizedPlan().toString()
+    nothing = bronze.limit(0)
+    assert tuple(reconcile(nothing, silver.limit(0), bad.limit(0)).first()) == (0, 0, 0, 0, 0)
+
+
 def test_no_messages_give_empty_tables(spark):
     lake = fresh_lake(spark)
     write_silver(lake, bronze_of(spark, []))
